@@ -16,7 +16,10 @@ from cabflow.functions.columns import distance_band, pickup_hour
 from cabflow.functions.rules import AS_CODED, RulePreset, preset
 from cabflow.schema import DURATION, PICKUP, PICKUP_MONTH, PICKUP_YEAR, TIME_OF_DAY, TRIP_KEY
 
-_ROWS = F.count(F.lit(1))
+
+
+def _rows():
+    return F.count(F.lit(1))
 
 
 def _fare_per_mile():
@@ -29,7 +32,7 @@ def rides_by_time_of_day(processed: DataFrame) -> DataFrame:
     return (
         processed.groupBy(TIME_OF_DAY)
         .agg(
-            _ROWS.alias("total_rides"),
+            _rows().alias("total_rides"),
             avg_2dp("fare_amount").alias("avg_amount"),
             avg_2dp("trip_distance").alias("avg_distance"),
         )
@@ -41,7 +44,7 @@ def rides_by_hour(processed: DataFrame) -> DataFrame:
     """Rides per pickup hour of day (wall clock), in hour order."""
     return (
         processed.groupBy(pickup_hour().alias("pickup_hour"))
-        .agg(_ROWS.alias("total_rides"))
+        .agg(_rows().alias("total_rides"))
         .orderBy("pickup_hour")
     )
 
@@ -50,7 +53,7 @@ def pickups_by_zone(processed: DataFrame) -> DataFrame:
     """Pickups per pickup zone, busiest first, every zone listed (NULL too)."""
     return (
         processed.groupBy("PULocationID")
-        .agg(_ROWS.alias("total_pickups"))
+        .agg(_rows().alias("total_pickups"))
         .orderBy(F.desc("total_pickups"), F.asc_nulls_last("PULocationID"))
     )
 
@@ -61,7 +64,7 @@ def rides_by_distance_band(processed: DataFrame) -> DataFrame:
     return (
         processed.groupBy(distance_band("trip_distance").alias("distance_range"))
         .agg(
-            _ROWS.alias("total_rides"),
+            _rows().alias("total_rides"),
             avg_2dp(DURATION).alias("avg_trip_duration"),
             avg_2dp("fare_amount").alias("avg_amount"),
             avg_2dp(_fare_per_mile()).alias("avg_amount_by_mile"),
@@ -80,7 +83,7 @@ def monthly_revenue(processed: DataFrame, year: int = 2025) -> DataFrame:
         processed.where(F.col(PICKUP_YEAR) == F.lit(year))
         .groupBy(PICKUP_MONTH)
         .agg(
-            _ROWS.alias("total_rides"),
+            _rows().alias("total_rides"),
             sum_2dp("total_amount").alias("total_amount"),
             avg_2dp("total_amount").alias("avg_amount"),
         )
@@ -93,7 +96,7 @@ def daily_revenue(processed: DataFrame) -> DataFrame:
     return (
         processed.groupBy(F.to_date(F.col(PICKUP)).alias("pickup_date"))
         .agg(
-            _ROWS.alias("total_rides"),
+            _rows().alias("total_rides"),
             sum_2dp("total_amount").alias("total_amount"),
             avg_2dp("total_amount").alias("avg_amount"),
         )
@@ -104,14 +107,14 @@ def daily_revenue(processed: DataFrame) -> DataFrame:
 def zone_hour_demand(processed: DataFrame) -> DataFrame:
     """Pickups per pickup zone and hour of day."""
     return processed.groupBy("PULocationID", pickup_hour().alias("pickup_hour")).agg(
-        _ROWS.alias("total_pickups")
+        _rows().alias("total_pickups")
     )
 
 
 def od_zone_pairs(processed: DataFrame) -> DataFrame:
     """Trips, mean fare and mean distance per ordered pickup-dropoff zone pair."""
     return processed.groupBy("PULocationID", "DOLocationID").agg(
-        _ROWS.alias("total_rides"),
+        _rows().alias("total_rides"),
         avg_2dp("fare_amount").alias("avg_amount"),
         avg_2dp("trip_distance").alias("avg_distance"),
     )
@@ -120,7 +123,7 @@ def od_zone_pairs(processed: DataFrame) -> DataFrame:
 def fare_per_mile_by_zone(processed: DataFrame) -> DataFrame:
     """Rides and mean per-trip fare per mile for each pickup zone."""
     return processed.groupBy("PULocationID").agg(
-        _ROWS.alias("total_rides"),
+        _rows().alias("total_rides"),
         avg_2dp(_fare_per_mile()).alias("avg_amount_by_mile"),
     )
 
@@ -134,7 +137,7 @@ def top_pickup_zones_by_time_of_day(processed: DataFrame, k: int = 10) -> DataFr
     counts = (
         processed.where(F.col("PULocationID").isNotNull())
         .groupBy(TIME_OF_DAY, "PULocationID")
-        .agg(_ROWS.alias("total_pickups"))
+        .agg(_rows().alias("total_pickups"))
     )
     w = Window.partitionBy(TIME_OF_DAY).orderBy(F.desc("total_pickups"), F.asc("PULocationID"))
     return (
@@ -161,7 +164,7 @@ def rides_by_pickup_year(raw: DataFrame, rules: str | RulePreset = AS_CODED) ->
         raw.where(F.col(PICKUP).isNotNull())
         .groupBy(F.year(PICKUP).cast("int").alias(PICKUP_YEAR))
         .agg(
-            _ROWS.alias("raw_rows"),
+            _rows().alias("raw_rows"),
             F.count_distinct(F.when(p.valid(), F.struct(*p.key))).alias("processed_rows"),
         )
         .orderBy(PICKUP_YEAR)
@@ -212,7 +215,7 @@ def analytical_reports_long(processed: DataFrame, year: int = 2025) -> DataFrame
         )
         .agg(
             F.grouping_id().alias("gid"),
-            _ROWS.alias("total_rides"),
+            _rows().alias("total_rides"),
             count_where(F.col("in_year")).alias("year_rides"),
             avg_2dp("fare_amount").alias("avg_fare"),
             avg_2dp("trip_distance").alias("avg_distance"),
