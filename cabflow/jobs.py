@@ -21,8 +21,19 @@ from cabflow.operators import reports as R
 from cabflow.operators.enrich import enrich
 from cabflow.plans.processed import publish_processed, publish_with_quarantine, raw_to_processed as _processed
 from cabflow.schema import PROCESSED_COLUMNS, RAW_SCHEMA, RAW_WITH_SOURCE, ROW_ORDER
+from cabflow.plans.processed import multi_year_processed as _multi_year
+from cabflow.sources import catalog as CT
+from cabflow.sources import fetch_log as FL
+from cabflow.sources import landing as LD
+from cabflow.sources.dataset import read_processed, write_partitioned
 from cabflow.sources.layout import fresh_dir
-from cabflow.sources.trips import drop_row_order, scan_raw_trips as _scan, with_row_order
+from cabflow.sources.trips import (
+    drop_row_order,
+    merge_legacy,
+    read_trip_table,
+    scan_raw_trips as _scan,
+    with_row_order,
+)
 
 
 def table(data_dir: str, name: str) -> str:
@@ -215,3 +226,132 @@ def rides_by_pickup_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rides_by_pickup_year(raw_trips(spark, data_dir))
 
 
+
+
+# ---------------------------------------------------------------- fetch log and raw layer
+
+
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(table(data_dir, name))
+
+
+def latest_file_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file, its latest successful fetch, else its latest attempt."""
+    return FL.latest_file_offers(_read(spark, data_dir, "source_files"))
+
+
+def raw_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched files against the raw layer: missing, extra, partial, not recompressed."""
+    return FL.raw_layer_reconciliation(_read(spark, data_dir, "source_files"), _read(spark, data_dir, "raw_listing"))
+
+
+def late_rows_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file, rows before, inside and after its month."""
+    return FL.late_rows_by_source_file(raw_trips(spark, data_dir), _read(spark, data_dir, "source_files"))
+
+
+def monthly_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source-file month: rows, checks, surplus repeated keys, kept rows."""
+    raw = raw_trips(spark, data_dir)
+    return FL.monthly_quality_scorecard(raw, _read(spark, data_dir, "source_files"), _processed(raw))
+
+
+def land_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the 2025 source files not yet in the raw layer; per-file status and rows."""
+    raw_root = fresh_dir(spark, "raw")
+    result = LD.land_new_files(
+        _read(spark, data_dir, "source_files"),
+        _read(spark, data_dir, "raw_listing"),
+        raw_trips(spark, data_dir),
+        raw_root,
+        year=2025,
+    )
+    return result.statuses
+
+
+def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw-layer files per month of 2025 and how many months have one."""
+    return LD.landing_inventory(_read(spark, data_dir, "raw_listing"), 2025)
+
+
+def codec_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw-layer file's codec and whether it must become snappy."""
+    return LD.codec_audit(_read(spark, data_dir, "raw_listing"), "snappy")
+
+
+def recompress_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite non-snappy raw files into a new folder; per-path action and rows."""
+    return LD.recompress(
+        _read(spark, data_dir, "raw_listing"), raw_trips(spark, data_dir), fresh_dir(spark, "recompressed"), "snappy"
+    )
+
+
+# ---------------------------------------------------------------- processed layer and catalog
+
+
+def write_partitioned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the processed trips by pickup year and month and read them back."""
+    root = fresh_dir(spark, "processed")
+    write_partitioned(_processed(raw_trips(spark, data_dir)), root)
+    return read_processed(spark, root)
+
+
+def _published_table(spark: SparkSession, data_dir: str, prefix: str = "processed_trips") -> str:
+    root = fresh_dir(spark, prefix)
+    write_partitioned(_processed(raw_trips(spark, data_dir)), root)
+    name = f"{prefix}_{posixpath.basename(root).rsplit('-', 1)[-1]}"
+    CT.register_table(spark, name, root)
+    CT.sync_partitions(spark, name)
+    return name
+
+
+def register_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the processed layer as an external partitioned table; list its partitions."""
+    return CT.list_partitions(spark, _published_table(spark, data_dir))
+
+
+def list_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partitions the catalog holds for the processed table after registration."""
+    return CT.list_partitions(spark, _published_table(spark, data_dir))
+
+
+def recover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync the processed table's partitions with disk; per spec: add, drop or keep."""
+    name = _published_table(spark, data_dir)
+    before = _read(spark, data_dir, "catalog_partitions").where(F.col("table_name") == "processed_trips")
+    on_disk = CT.list_partitions(spark, name).select(F.col("partition").alias("partition_spec"))
+    return CT.partition_actions(before, on_disk)
+
+
+def scan_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed trips of pickup year 2025, read through the partition columns."""
+    return CT.scan_period(spark, _published_table(spark, data_dir), 2025)
+
+
+def analytical_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five reports over the published table in one pass, as long rows."""
+    return R.analytical_reports_long(spark.table(_published_table(spark, data_dir)), 2025)
+
+
+# ---------------------------------------------------------------- older layout
+
+
+def merge_legacy_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2025 and 2024 (older layout) trips as one table under the current schema."""
+    current = read_trip_table(spark, table(data_dir, "trip_records"), part=0)
+    legacy = read_trip_table(spark, table(data_dir, "legacy_trip_records"), part=1)
+    return _visible(merge_legacy(current, legacy))
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column differences between the 2025 and 2024 trip tables."""
+    return P.schema_drift(_read(spark, data_dir, "trip_records"), _read(spark, data_dir, "legacy_trip_records"))
+
+
+def multi_year_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both years cleaned, deduplicated and enriched into one written layer."""
+    current = read_trip_table(spark, table(data_dir, "trip_records"), part=0)
+    legacy = read_trip_table(spark, table(data_dir, "legacy_trip_records"), part=1)
+    root = fresh_dir(spark, "processed-multi-year")
+    write_partitioned(_multi_year(current, legacy), root)
+    return read_processed(spark, root)

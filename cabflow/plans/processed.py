@@ -75,3 +75,14 @@ def publish_with_quarantine(
     rejected.drop(ROW_ORDER).write.mode("overwrite").parquet(quarantine_path)
     spark = raw.sparkSession
     return read_processed(spark, kept_path), spark.read.parquet(quarantine_path)
+
+
+def multi_year_processed(current: DataFrame, legacy: DataFrame, rules: str | RulePreset = AS_CODED) -> DataFrame:
+    """Clean, deduplicate and enrich older-layout and current trips as one layer.
+
+    Legacy rows are mapped onto the current schema and follow the current rows
+    in table order (their table-order rank must be higher).
+    """
+    from cabflow.sources.trips import merge_legacy
+
+    return raw_to_processed(merge_legacy(current, legacy), rules)

@@ -96,10 +96,12 @@ def scan_raw_trips(
         if bad:
             raise SchemaMismatchError(bad)
     stored = spark.read.parquet(path)
-    has_source = SOURCE_FILE in stored.columns
-    read_schema = schema if has_source else T.StructType([f for f in schema.fields if f.name != SOURCE_FILE])
-    df = spark.read.schema(read_schema).option("recursiveFileLookup", "true").parquet(path)
-    if not has_source:
+    if SOURCE_FILE in stored.columns:
+        # Stored in the files, or as source_file=<name> directories of a landed layer.
+        df = spark.read.schema(schema).parquet(path)
+    else:
+        read_schema = T.StructType([f for f in schema.fields if f.name != SOURCE_FILE])
+        df = spark.read.schema(read_schema).option("recursiveFileLookup", "true").parquet(path)
         df = df.withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
     return with_row_order(df, part).select(*RAW_WITH_SOURCE, ROW_ORDER)
 
