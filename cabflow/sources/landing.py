@@ -81,9 +81,12 @@ def land_new_files(
     """
     spark = content.sparkSession
     known = present.select("file_name").unionByName(landed_names(spark, raw_root))
-    plan = plan_landing(fetches, known, year)
+    # The plan is one row per offered file.  It is fixed before anything is
+    # written, so that it neither reads the folder being written nor changes
+    # once the new files appear there.
+    plan = spark.createDataFrame(plan_landing(fetches, known, year).collect(), "file_name string, status string")
     to_land = plan.where(F.col("status") == "landed").select(F.col("file_name").alias(SOURCE_FILE))
-    rows = content.join(to_land, SOURCE_FILE, "left_semi")
+    rows = content.join(F.broadcast(to_land), SOURCE_FILE, "left_semi")
     if ROW_ORDER in content.columns:
         # Keep each file's rows in table order inside its landed files; the
         # writer's required order (by source_file) is then already met.
