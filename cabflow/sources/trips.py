@@ -125,7 +125,7 @@ def _conform(c: Column, src: T.DataType, dst: T.DataType) -> Column:
         return c
     integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
     if isinstance(dst, integral) and isinstance(src, (T.FloatType, T.DoubleType)):
-        whole = ~F.isnan(c) & (F.floor(c) == c)
+        whole = (c % F.lit(1.0)) == F.lit(0.0)
         return F.when(whole, c.try_cast(dst)).otherwise(F.lit(None).cast(dst))
     return c.try_cast(dst)
 
