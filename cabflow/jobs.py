@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.rules import AS_CODED, AS_DOCUMENTED
 from cabflow.operators import clean as C
+from cabflow.operators import graph as GR
+from cabflow.operators import stats as ST
 from cabflow.operators import profile as P
 from cabflow.operators import reports as R
 from cabflow.operators.enrich import enrich
@@ -355,3 +357,53 @@ def multi_year_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "processed-multi-year")
     write_partitioned(_multi_year(current, legacy), root)
     return read_processed(spark, root)
+
+
+# ---------------------------------------------------------------- statistics
+
+
+def approx_distinct_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct trip keys of the raw layer (2% relative standard error)."""
+    return ST.approx_distinct_keys(raw_trips(spark, data_dir), rsd=0.02)
+
+
+def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentiles of fare, distance, duration and total."""
+    return ST.approx_quantiles(processed_trips(spark, data_dir))
+
+
+def approx_zone_hour_median_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and approximate median fare per pickup zone and hour."""
+    return ST.zone_hour_median_fare(processed_trips(spark, data_dir))
+
+
+def stratified_month_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible 1% sample of processed trips, the same rate in every month."""
+    return ST.bernoulli_sample(processed_trips(spark, data_dir), 0.01, seed=42)
+
+
+def fare_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares fare on distance and duration over plausible processed trips."""
+    return ST.fare_linear_model(processed_trips(spark, data_dir))
+
+
+def fare_per_mile_sigma_clip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare per mile after trimming beyond three standard deviations until stable."""
+    from cabflow.sources.layout import work_root
+
+    work_root(spark)
+    values = ST.fare_per_mile(processed_trips(spark, data_dir)).checkpoint()
+    return ST.sigma_clip(values, "x", 3.0)
+
+
+def total_amount_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips whose total differs from the sum of its parts by over half a cent."""
+    return ST.total_amount_mismatch(raw_trips(spark, data_dir))
+
+
+def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone importance as the stationary visit share of a random rider."""
+    from cabflow.sources.layout import work_root
+
+    work_root(spark)
+    return GR.zone_flow_rank(processed_trips(spark, data_dir))

@@ -22,6 +22,19 @@ def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
+def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows as Python values: NULL is None, NaN stays NaN."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
+
+
 def _norm(v):
     if v is None:
         return ("null",)
