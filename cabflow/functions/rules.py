@@ -39,13 +39,21 @@ class RulePreset:
         """One rule as a never-NULL boolean."""
         return F.coalesce(self.rules[name](), F.lit(False))
 
-    def valid(self) -> Column:
-        """All rules together, never NULL."""
+    def conjunction(self) -> Column:
+        """All rules ANDed, as plain comparisons (NULL where a tested value is NULL).
+
+        In a filter NULL drops the row just like false, and plain conjuncts
+        are what the Parquet reader can push down and use to skip row groups.
+        """
         cond = None
         for name in self.rules:
             p = self.rules[name]()
             cond = p if cond is None else cond & p
-        return F.coalesce(cond, F.lit(False))
+        return cond
+
+    def valid(self) -> Column:
+        """All rules together, never NULL (for use as a value or under NOT)."""
+        return F.coalesce(self.conjunction(), F.lit(False))
 
 
 AS_CODED = RulePreset(

@@ -21,7 +21,7 @@ from cabflow.schema import DROPOFF, PICKUP, ROW_ORDER, TRIP_KEY_WITHOUT_VENDOR
 
 def filter_valid(df: DataFrame, rules: str | RulePreset = AS_CODED) -> DataFrame:
     """Keep rows for which every rule of the preset is true; NULL fails."""
-    return df.where(preset(rules).valid())
+    return df.where(preset(rules).conjunction())
 
 
 def deduplicate(df: DataFrame, key: list[str], order: str = ROW_ORDER) -> DataFrame:
@@ -53,13 +53,13 @@ def quarantine(df: DataFrame, rules: str | RulePreset = AS_CODED) -> tuple[DataF
     """
     p = preset(rules)
     valid = p.valid()
-    kept = deduplicate(df.where(valid), p.key)
+    kept = deduplicate(df.where(p.conjunction()), p.key)
     reasons = F.array_compact(
         F.array(*[F.when(~p.predicate(name), F.lit(name)) for name in p.rule_names()])
     )
     invalid = df.where(~valid).withColumn("reasons", reasons)
     repeated = (
-        df.where(valid)
+        df.where(p.conjunction())
         .join(kept.select(ROW_ORDER), ROW_ORDER, "left_anti")
         .withColumn("reasons", F.array(F.lit("duplicate")))
     )

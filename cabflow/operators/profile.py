@@ -140,26 +140,7 @@ def duplicate_count(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     ).withColumn("duplicated_rows", (F.col("total_rows") - F.col("distinct_keys")).cast("bigint"))
 
 
-def raw_profile(df: DataFrame, keys: list[str] | None = None, measures: list[str] | None = None) -> DataFrame:
-    """The whole raw profile as long rows ``(check, column_name, value)``.
-
-    Row count, NULLs per column, the five statistics of each present measure
-    (rounded half up to 2 places), the four domain checks and the surplus of
-    repeated keys, all from a single aggregate over the table.
-    """
-    cols = _visible(df)
-    present = [c for c in (measures or MEASURES) if c in df.columns]
-    aggs: list[Column] = [F.count(F.lit(1)).alias("rows|*")]
-    aggs += [count_where(_q(c).isNull()).alias(f"nulls|{c}") for c in cols]
-    aggs += [a for c in present for a in _stat_aggs(c)]
-    aggs += [c.alias(f"{n}|*") for n, c in _check_aggs(df).items()]
-    aggs.append(F.count_distinct(_key_struct(df, keys or TRIP_KEY)).alias("distinct|*"))
-    wide = df.agg(*aggs)
-    entries = [("rows", "*", F.col("`rows|*`"))]
-    entries += [("nulls", c, F.col(f"`nulls|{c}`")) for c in cols]
-    entries += [(s, c, round_half_up(F.col(f"`{s}|{c}`"), 2)) for s in STATISTICS for c in present]
-    entries += [(n, "*", F.col(f"`{n}|*`")) for n in _check_aggs(df)]
-    entries.append(("duplicates", "*", F.col("`rows|*`") - F.col("`distinct|*`")))
+def _long(wide: DataFrame, entries: list[tuple[str, str, Column]]) -> DataFrame:
     rows = F.array(
         *[
             F.struct(F.lit(chk).alias("check"), F.lit(col).alias("column_name"), v.cast("double").alias("value"))
@@ -169,6 +150,45 @@ def raw_profile(df: DataFrame, keys: list[str] | None = None, measures: list[str
     return wide.select(F.explode(rows).alias("r")).select("r.*")
 
 
+def raw_profile(df: DataFrame, keys: list[str] | None = None, measures: list[str] | None = None) -> DataFrame:
+    """The whole raw profile as long rows ``(check, column_name, value)``.
+
+    Row count and NULLs per column, the five statistics of each present
+    measure (rounded half up to 2 places), the four domain checks, and the
+    surplus of repeated keys.  Each family is its own modest aggregate, all
+    answered in one job: a single aggregate holding every statistic would
+    generate code too large for the JIT to compile, and a distinct count
+    inside it would make Spark duplicate every row for it.  Each branch reads
+    only the columns it needs.
+    """
+    cols = _visible(df)
+    present = [c for c in (measures or MEASURES) if c in df.columns]
+    counts = df.agg(F.count(F.lit(1)).alias("rows|*"), *[count_where(_q(c).isNull()).alias(f"nulls|{c}") for c in cols])
+    parts = [
+        _long(counts, [("rows", "*", F.col("`rows|*`"))] + [("nulls", c, F.col(f"`nulls|{c}`")) for c in cols])
+    ]
+    if present:
+        stats = df.agg(*[a for c in present for a in _stat_aggs(c)])
+        parts.append(
+            _long(stats, [(s, c, round_half_up(F.col(f"`{s}|{c}`"), 2)) for s in STATISTICS for c in present])
+        )
+    checks = _check_aggs(df)
+    parts.append(_long(df.agg(*[c.alias(f"{n}|*") for n, c in checks.items()]), [(n, "*", F.col(f"`{n}|*`")) for n in checks]))
+    ks = [k for k in (keys or TRIP_KEY) if k in df.columns]
+    per_key = df.groupBy(*[_q(k) for k in ks]).agg(F.count(F.lit(1)).alias("n"))
+    parts.append(
+        per_key.agg((F.sum("n") - F.count(F.lit(1))).alias("d")).select(
+            F.lit("duplicates").alias("check"),
+            F.lit("*").alias("column_name"),
+            F.coalesce(F.col("d"), F.lit(0)).cast("double").alias("value"),
+        )
+    )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 PROCESSED_MEASURES = ["trip_distance", "fare_amount", "tip_amount", "total_amount", "trip_duration_minutes"]
 
 

@@ -42,7 +42,7 @@ def clean_batch(batch: DataFrame, batch_id: int, processed_root: str, rules: Rul
     marker = posixpath.join(processed_root, "_batches", f"{batch_id}.done")
     if exists(spark, marker):
         return
-    first = deduplicate(batch.where(rules.valid()), rules.key)
+    first = deduplicate(batch.where(rules.conjunction()), rules.key)
     first = first.withColumns(
         {PICKUP_YEAR: F.year(PICKUP).cast("int"), PICKUP_MONTH: F.month(PICKUP).cast("int")}
     ).persist()
