@@ -407,3 +407,78 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
     work_root(spark)
     return GR.zone_flow_rank(processed_trips(spark, data_dir))
+
+
+# ---------------------------------------------------------------- single operators
+
+
+def scan_parquet_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All files of the raw trip table read as one table, schema inferred from the files."""
+    return spark.read.parquet(table(data_dir, "trip_records"))
+
+
+def scan_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published processed table queried by name in SQL."""
+    name = _published_table(spark, data_dir)
+    return spark.sql(f"SELECT * FROM {name}")
+
+
+def check_nonpositive_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.single_check(_read(spark, data_dir, "trip_records"), "nonpositive_distance")
+
+
+def check_negative_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.single_check(_read(spark, data_dir, "trip_records"), "negative_fare")
+
+
+def check_missing_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.single_check(_read(spark, data_dir, "trip_records"), "missing_passengers")
+
+
+def check_reversed_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.single_check(_read(spark, data_dir, "trip_records"), "reversed_interval")
+
+
+def filter_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips with a positive distance (NULL dropped, NaN kept)."""
+    return _visible(C.filter_rule(raw_trips(spark, data_dir), "distance"))
+
+
+def filter_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips with a positive fare."""
+    return _visible(C.filter_rule(raw_trips(spark, data_dir), "fare"))
+
+
+def filter_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips that end strictly after they start."""
+    return _visible(C.filter_rule(raw_trips(spark, data_dir), "time_order"))
+
+
+def filter_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips whose passenger count is present and not zero."""
+    return _visible(C.filter_rule(raw_trips(spark, data_dir), "passengers"))
+
+
+def trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw trip's key and its duration in minutes."""
+    from cabflow.functions.columns import trip_duration_minutes
+    from cabflow.schema import TRIP_KEY
+
+    return raw_trips(spark, data_dir).select(*TRIP_KEY, trip_duration_minutes().alias("trip_duration_minutes"))
+
+
+def time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw trip's key and the part of day of its pickup."""
+    from cabflow.functions.columns import time_of_day as tod
+    from cabflow.schema import TRIP_KEY
+
+    return raw_trips(spark, data_dir).select(*TRIP_KEY, tod().alias("pickup_time_of_day"))
+
+
+def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw trip's key with the year and month of its pickup."""
+    from cabflow.schema import PICKUP, TRIP_KEY
+
+    return raw_trips(spark, data_dir).select(
+        *TRIP_KEY, F.year(PICKUP).cast("int").alias("pickup_year"), F.month(PICKUP).cast("int").alias("pickup_month")
+    )

@@ -160,3 +160,8 @@ def vendor_conflict_duplicates(df: DataFrame, rules: str | RulePreset = AS_CODED
         .where(F.size("vendors") >= 2)
         .select(*key, F.col("vendors").cast("array<int>"), "rows")
     )
+
+
+def filter_rule(df: DataFrame, rule: str, rules: str | RulePreset = AS_CODED) -> DataFrame:
+    """Keep rows for which one rule of the preset is true (NULL fails)."""
+    return df.where(preset(rules).rules[rule]())

@@ -257,3 +257,8 @@ def schema_drift(current: DataFrame, legacy: DataFrame, spark: SparkSession | No
         [T.StructField(c, T.StringType()) for c in ("column_name", "current_type", "legacy_type", "drift")]
     )
     return spark.createDataFrame(rows, schema)
+
+
+def single_check(df: DataFrame, name: str) -> DataFrame:
+    """One domain check as a one-row count (NULL when its columns are absent)."""
+    return df.agg(_check_aggs(df)[name].alias(name))
