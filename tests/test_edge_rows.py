@@ -8,7 +8,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import types as ST
 
 from cabflow.functions.rules import AS_CODED, AS_DOCUMENTED
 from cabflow.operators import clean as C
@@ -58,7 +58,7 @@ def raw(spark):
         rows.append(tuple(r[f.name] for f in RAW_SCHEMA.fields))
     order = F.struct(F.lit(0).alias("part"), F.lit("edge").alias("file"), F.col("i").alias("row"))
     with_i = spark.createDataFrame(
-        [tuple(list(r) + [i]) for i, r in enumerate(rows)], T.StructType(RAW_SCHEMA.fields + [T.StructField("i", T.LongType())])
+        [tuple(list(r) + [i]) for i, r in enumerate(rows)], ST.StructType(RAW_SCHEMA.fields + [ST.StructField("i", ST.LongType())])
     )
     return with_i.withColumn(ROW_ORDER, order).drop("i")
 
