@@ -82,6 +82,9 @@ AS_DOCUMENTED = RulePreset(
 
 PRESETS = {p.name: p for p in (AS_CODED, AS_DOCUMENTED)}
 
+# Columns the rules of both presets read.
+RULE_COLUMNS: list[str] = ["trip_distance", "fare_amount", PICKUP, DROPOFF, "passenger_count"]
+
 
 def preset(rules: str | RulePreset) -> RulePreset:
     """Resolve a preset by name, or pass one through."""

@@ -49,9 +49,13 @@ def raw_trips(spark: SparkSession, data_dir: str, name: str = "trip_records", pa
     return with_row_order(df, part).select(*RAW_WITH_SOURCE, ROW_ORDER)
 
 
-def processed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed layer of the raw trips, computed lazily (not written)."""
-    return _processed(raw_trips(spark, data_dir))
+def processed_trips(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The processed layer of the raw trips, computed lazily (not written).
+
+    ``columns`` names the raw columns a job reads, so that only those (with
+    the key and rule columns) are scanned and shuffled.
+    """
+    return _processed(raw_trips(spark, data_dir), columns=columns)
 
 
 def _visible(df: DataFrame) -> DataFrame:
@@ -174,54 +178,54 @@ def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_processed_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.profile_processed_layer(processed_trips(spark, data_dir))
+    return P.profile_processed_layer(processed_trips(spark, data_dir, ["tip_amount", "total_amount"]))
 
 
 # ---------------------------------------------------------------- reports
 
 
 def rides_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.rides_by_time_of_day(processed_trips(spark, data_dir))
+    return R.rides_by_time_of_day(processed_trips(spark, data_dir, ["fare_amount"]))
 
 
 def rides_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.rides_by_hour(processed_trips(spark, data_dir))
+    return R.rides_by_hour(processed_trips(spark, data_dir, []))
 
 
 def pickups_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.pickups_by_zone(processed_trips(spark, data_dir))
+    return R.pickups_by_zone(processed_trips(spark, data_dir, []))
 
 
 def rides_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.rides_by_distance_band(processed_trips(spark, data_dir))
+    return R.rides_by_distance_band(processed_trips(spark, data_dir, []))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.monthly_revenue(processed_trips(spark, data_dir), 2025)
+    return R.monthly_revenue(processed_trips(spark, data_dir, ["total_amount"]), 2025)
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.daily_revenue(processed_trips(spark, data_dir))
+    return R.daily_revenue(processed_trips(spark, data_dir, ["total_amount"]))
 
 
 def zone_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.zone_hour_demand(processed_trips(spark, data_dir))
+    return R.zone_hour_demand(processed_trips(spark, data_dir, []))
 
 
 def od_zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.od_zone_pairs(processed_trips(spark, data_dir))
+    return R.od_zone_pairs(processed_trips(spark, data_dir, []))
 
 
 def fare_per_mile_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.fare_per_mile_by_zone(processed_trips(spark, data_dir))
+    return R.fare_per_mile_by_zone(processed_trips(spark, data_dir, []))
 
 
 def top_pickup_zones_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.top_pickup_zones_by_time_of_day(processed_trips(spark, data_dir), 10)
+    return R.top_pickup_zones_by_time_of_day(processed_trips(spark, data_dir, []), 10)
 
 
 def trip_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.trip_distance_band(processed_trips(spark, data_dir))
+    return R.trip_distance_band(processed_trips(spark, data_dir, []))
 
 
 def rides_by_pickup_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,12 +373,12 @@ def approx_distinct_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentiles of fare, distance, duration and total."""
-    return ST.approx_quantiles(processed_trips(spark, data_dir))
+    return ST.approx_quantiles(processed_trips(spark, data_dir, ["total_amount"]))
 
 
 def approx_zone_hour_median_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and approximate median fare per pickup zone and hour."""
-    return ST.zone_hour_median_fare(processed_trips(spark, data_dir))
+    return ST.zone_hour_median_fare(processed_trips(spark, data_dir, []))
 
 
 def stratified_month_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,7 +388,7 @@ def stratified_month_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares fare on distance and duration over plausible processed trips."""
-    return ST.fare_linear_model(processed_trips(spark, data_dir))
+    return ST.fare_linear_model(processed_trips(spark, data_dir, []))
 
 
 def fare_per_mile_sigma_clip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,7 +396,7 @@ def fare_per_mile_sigma_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     from cabflow.sources.layout import work_root
 
     work_root(spark)
-    values = ST.fare_per_mile(processed_trips(spark, data_dir)).checkpoint()
+    values = ST.fare_per_mile(processed_trips(spark, data_dir, [])).checkpoint()
     return ST.sigma_clip(values, "x", 3.0)
 
 
@@ -406,7 +410,7 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     from cabflow.sources.layout import work_root
 
     work_root(spark)
-    return GR.zone_flow_rank(processed_trips(spark, data_dir))
+    return GR.zone_flow_rank(processed_trips(spark, data_dir, []))
 
 
 # ---------------------------------------------------------------- single operators

@@ -8,21 +8,43 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cabflow.functions.rules import AS_CODED, RulePreset
+from cabflow.functions.rules import AS_CODED, RULE_COLUMNS, RulePreset, preset
 from cabflow.operators.clean import clean, quarantine
 from cabflow.operators.enrich import enrich
 from cabflow.schema import PROCESSED_COLUMNS, ROW_ORDER
 from cabflow.sources.dataset import read_processed, write_partitioned
 
 
+def narrow_for(raw: DataFrame, columns: list[str] | None, rules: str | RulePreset = AS_CODED) -> DataFrame:
+    """Keep only what cleaning needs plus ``columns`` (None keeps everything).
+
+    Deduplication carries each surviving row through a shuffle inside one
+    struct, and Catalyst cannot prune struct fields through that aggregate;
+    narrowing first means a report shuffles the handful of columns it uses,
+    not the whole row.
+    """
+    if columns is None:
+        return raw
+    p = preset(rules)
+    want = set(columns) | set(p.key) | set(RULE_COLUMNS) | {ROW_ORDER}
+    return raw.select(*[c for c in raw.columns if c in want])
+
+
 def processed_with_order(raw: DataFrame, rules: str | RulePreset = AS_CODED) -> DataFrame:
     """Clean, deduplicate and enrich, keeping the hidden table-order column."""
     return enrich(clean(raw, rules))
 
 
-def raw_to_processed(raw: DataFrame, rules: str | RulePreset = AS_CODED) -> DataFrame:
-    """The processed trips as a lazy DataFrame: 21 raw columns plus 4 derived."""
-    return processed_with_order(raw, rules).select(*PROCESSED_COLUMNS)
+def raw_to_processed(
+    raw: DataFrame, rules: str | RulePreset = AS_CODED, columns: list[str] | None = None
+) -> DataFrame:
+    """The processed trips as a lazy DataFrame: 21 raw columns plus 4 derived.
+
+    With ``columns`` only those raw columns (plus the trip key and the columns
+    the rules test) are carried; the derived columns are always added.
+    """
+    out = processed_with_order(narrow_for(raw, columns, rules), rules)
+    return out.select(*[c for c in PROCESSED_COLUMNS if c in out.columns])
 
 
 @dataclass
