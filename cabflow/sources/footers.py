@@ -118,3 +118,20 @@ def footers(files: DataFrame) -> DataFrame:
     return paths.repartition(max(1, paths.sparkSession.sparkContext.defaultParallelism), "path").mapInPandas(
         _read_footers, FOOTER_SCHEMA
     )
+
+
+def file_listing(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+    """A listing of the files under ``root`` read from storage itself:
+    ``path, file_name, size_bytes, codec, row_groups``.
+
+    ``codec`` is that of the first column chunk of the first row group;
+    files that are not readable Parquet (partial copies, leftovers) get NULL
+    codec and row groups.  Footers are read on executors.
+    """
+    files = list_files(spark, root, glob)
+    foot = footers(files).where((F.col("position") == 1) | F.col("position").isNull()).select(
+        "path", "codec", "row_groups"
+    )
+    return files.join(foot, "path", "left").select(
+        "path", "file_name", F.col("length").alias("size_bytes"), "codec", "row_groups"
+    )
