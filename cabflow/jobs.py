@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cabflow.functions.rules import AS_CODED, AS_DOCUMENTED
 from cabflow.operators import clean as C
 from cabflow.operators import graph as GR
+from cabflow.operators import models as MD
 from cabflow.operators import stats as ST
 from cabflow.operators import profile as P
 from cabflow.operators import reports as R
@@ -486,3 +487,31 @@ def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_trips(spark, data_dir).select(
         *TRIP_KEY, F.year(PICKUP).cast("int").alias("pickup_year"), F.month(PICKUP).cast("int").alias("pickup_month")
     )
+
+
+# ---------------------------------------------------------------- models
+
+
+def trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight k-means segments of processed trips by hour, distance, duration and fare."""
+    return MD.trip_clusters(processed_trips(spark, data_dir, []), k=8)
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duration model from zones, hour and distance, scored on held-out trips."""
+    return MD.trip_duration_model(processed_trips(spark, data_dir, []))
+
+
+def tip_presence_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tip-or-not model for card trips, scored on held-out trips."""
+    return MD.tip_presence_classifier(
+        processed_trips(spark, data_dir, ["payment_type", "tip_amount", "passenger_count"])
+    )
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next week's hourly pickups per zone, with the method's held-out error."""
+    from cabflow.sources.layout import work_root
+
+    work_root(spark)
+    return MD.zone_demand_forecast(processed_trips(spark, data_dir, []), 2025)
