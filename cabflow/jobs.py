@@ -18,13 +18,14 @@ from cabflow.functions.rules import AS_CODED, AS_DOCUMENTED
 from cabflow.operators import clean as C
 from cabflow.operators import graph as GR
 from cabflow.operators import models as MD
-from cabflow.operators import stats as ST
 from cabflow.operators import profile as P
 from cabflow.operators import reports as R
+from cabflow.operators import stats as ST
 from cabflow.operators.enrich import enrich
-from cabflow.plans.processed import publish_processed, publish_with_quarantine, raw_to_processed as _processed
-from cabflow.schema import PROCESSED_COLUMNS, RAW_SCHEMA, RAW_WITH_SOURCE, ROW_ORDER
 from cabflow.plans.processed import multi_year_processed as _multi_year
+from cabflow.plans.processed import publish_processed, publish_with_quarantine
+from cabflow.plans.processed import raw_to_processed as _processed
+from cabflow.schema import RAW_SCHEMA, RAW_WITH_SOURCE, ROW_ORDER
 from cabflow.sources import catalog as CT
 from cabflow.sources import fetch_log as FL
 from cabflow.sources import landing as LD

@@ -43,17 +43,21 @@ def clean(df: DataFrame, rules: str | RulePreset = AS_CODED, key: list[str] | No
     return deduplicate(filter_valid(df, p), key or p.key)
 
 
-def quarantine(df: DataFrame, rules: str | RulePreset = AS_CODED) -> tuple[DataFrame, DataFrame]:
+def quarantine(
+    df: DataFrame, rules: str | RulePreset = AS_CODED, kept: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Split rows into (kept, quarantined); quarantined rows carry ``reasons``.
 
     ``reasons`` lists, in rule order, every rule a row breaks, or
     ``duplicate`` for a valid row that is not its key's first.  Invalid rows
     never move through a shuffle; only valid rows are matched against the
-    survivors, by their unique table position.
+    survivors, by their unique table position.  ``kept`` may pass survivors
+    already computed (for example checkpointed) so deduplication runs once.
     """
     p = preset(rules)
     valid = p.valid()
-    kept = deduplicate(df.where(p.conjunction()), p.key)
+    if kept is None:
+        kept = deduplicate(df.where(p.conjunction()), p.key)
     reasons = F.array_compact(
         F.array(*[F.when(~p.predicate(name), F.lit(name)) for name in p.rule_names()])
     )

@@ -90,9 +90,16 @@ def publish_with_quarantine(
 ) -> tuple[DataFrame, DataFrame]:
     """Write kept rows to the processed layer and rejected rows, with reasons, apart.
 
-    Returns both written datasets, read back.
+    Returns both written datasets, read back.  The survivors are
+    checkpointed into the shared checkpoint folder once and feed both writes,
+    so the deduplication shuffle is not repeated.
     """
-    kept, rejected = quarantine(raw, rules)
+    from cabflow.operators.clean import clean
+    from cabflow.sources.layout import work_root
+
+    work_root(raw.sparkSession)
+    survivors = clean(raw, rules).checkpoint()
+    kept, rejected = quarantine(raw, rules, kept=survivors)
     write_partitioned(enrich(kept).select(*PROCESSED_COLUMNS), kept_path)
     rejected.drop(ROW_ORDER).write.mode("overwrite").parquet(quarantine_path)
     spark = raw.sparkSession
