@@ -9,7 +9,7 @@ reports its accuracy on the held-out rows next to a trivial baseline.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -24,6 +24,22 @@ from cabflow.schema import DURATION, PICKUP, TRIP_KEY
 CLUSTER_FEATURES = ["pickup_hour", "trip_distance", DURATION, "fare_amount"]
 
 
+def _reloaded(model: PipelineModel, spark, name: str) -> PipelineModel:
+    """The fitted pipeline written to the shared work folder and read back.
+
+    A freshly fitted model keeps its training summary, which refers to the
+    session; when the session cannot be serialized (it has run observed
+    metrics, for instance) scoring would fail to ship the model to tasks.
+    The reloaded copy has no summary, and the written model is also a record
+    of what was scored.
+    """
+    from cabflow.sources.layout import fresh_dir
+
+    path = fresh_dir(spark, f"model-{name}")
+    model.write().save(path)
+    return PipelineModel.load(path)
+
+
 def _finite(*cols: str) -> Column:
     cond = F.lit(True)
     for c in cols:
@@ -140,7 +156,7 @@ def tip_presence_classifier(processed: DataFrame, test_share: float = 0.2, seed:
     scale = StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True)
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01)
     train = data.where(F.col("split") == "train")
-    model = Pipeline(stages=[enc, feats, scale, lr]).fit(train)
+    model = _reloaded(Pipeline(stages=[enc, feats, scale, lr]).fit(train), processed.sparkSession, "tip-presence")
     majority = 1.0 if train.agg(F.avg("label")).first()[0] >= 0.5 else 0.0
     pred = model.transform(data)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")

@@ -85,3 +85,12 @@ def test_forecast_is_the_mean_of_the_previous_weeks(spark, data_dir, processed):
     assert sum(r.value for r in fc) == pytest.approx(past / 4.0)
     mae = {r.method: r.value for r in df.where("kind = 'holdout_mae'").collect()}
     assert set(mae) == {"seasonal_mean", "previous_week"} and all(v >= 0 for v in mae.values())
+
+
+def test_classifier_scores_after_observed_metrics_in_the_same_session(spark, data_root, scratch_dir):
+    from cabflow.plans.processed import publish_processed
+
+    small = os.path.join(data_root, "sf0.001")
+    publish_processed(jobs.raw_trips(spark, small), os.path.join(scratch_dir, "p"), report=None)
+    got = {r.split for r in jobs.tip_presence_classifier(spark, small).collect()}
+    assert got == {"train", "test"}
