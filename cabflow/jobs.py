@@ -516,3 +516,8 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     work_root(spark)
     return MD.zone_demand_forecast(processed_trips(spark, data_dir, []), 2025)
+
+
+def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides, revenue, mean tip and ride share per payment type and pickup month."""
+    return R.payment_mix_by_month(processed_trips(spark, data_dir, ["payment_type", "total_amount", "tip_amount"]))

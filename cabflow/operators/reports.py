@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.aggregates import avg_2dp, count_where, sum_2dp
-from cabflow.functions.columns import distance_band, pickup_hour
+from cabflow.functions.columns import distance_band, pickup_hour, round_half_up
 from cabflow.functions.rules import AS_CODED, RulePreset, preset
 from cabflow.schema import DURATION, PICKUP, PICKUP_MONTH, PICKUP_YEAR, TIME_OF_DAY, TRIP_KEY
 
@@ -248,3 +248,21 @@ def analytical_reports_long(processed: DataFrame, year: int = 2025) -> DataFrame
         F.when(F.col("gid") == 29, F.col("avg_amount_by_mile")).alias("avg_amount_by_mile"),
         F.when(is_month, F.col("total_amount")).alias("total_amount"),
     )
+
+
+def payment_mix_by_month(processed: DataFrame) -> DataFrame:
+    """Per pickup month and payment type: rides, revenue, mean tip and the share
+    of the month's rides.
+
+    The share divides by the month's total over its few payment-type rows,
+    a window over already aggregated rows (at most a handful per month).
+    """
+    counts = processed.groupBy(PICKUP_YEAR, PICKUP_MONTH, "payment_type").agg(
+        _rows().alias("total_rides"),
+        sum_2dp("total_amount").alias("total_amount"),
+        avg_2dp("tip_amount").alias("avg_tip"),
+    )
+    month = Window.partitionBy(PICKUP_YEAR, PICKUP_MONTH)
+    return counts.withColumn(
+        "ride_share", round_half_up(F.col("total_rides") / F.sum("total_rides").over(month), 4)
+    ).orderBy(PICKUP_YEAR, PICKUP_MONTH, F.asc_nulls_last("payment_type"))
