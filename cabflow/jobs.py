@@ -304,13 +304,18 @@ def write_partitioned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_processed(spark, root)
 
 
-def _published_table(spark: SparkSession, data_dir: str, prefix: str = "processed_trips") -> str:
+def _publish_and_register(spark: SparkSession, data_dir: str, prefix: str = "processed_trips") -> tuple[str, str]:
+    """Write the processed layer to a fresh folder and register it under a fresh name."""
     root = fresh_dir(spark, prefix)
     write_partitioned(_processed(raw_trips(spark, data_dir)), root)
     name = f"{prefix}_{posixpath.basename(root).rsplit('-', 1)[-1]}"
     CT.register_table(spark, name, root)
     CT.sync_partitions(spark, name)
-    return name
+    return name, root
+
+
+def _published_table(spark: SparkSession, data_dir: str, prefix: str = "processed_trips") -> str:
+    return _publish_and_register(spark, data_dir, prefix)[0]
 
 
 def register_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,10 +330,9 @@ def list_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the processed table's partitions with disk; per spec: add, drop or keep."""
-    name = _published_table(spark, data_dir)
+    name, root = _publish_and_register(spark, data_dir)
     before = _read(spark, data_dir, "catalog_partitions").where(F.col("table_name") == "processed_trips")
-    on_disk = CT.list_partitions(spark, name).select(F.col("partition").alias("partition_spec"))
-    return CT.partition_actions(before, on_disk)
+    return CT.recover_partitions(spark, name, root, before)
 
 
 def scan_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,3 +93,64 @@ def scan_period(spark: SparkSession, name: str, year: int, month: int | None = N
     if month is not None:
         cond = cond & (F.col(PICKUP_MONTH) == F.lit(month))
     return spark.table(_check_name(name)).where(cond)
+
+
+def _parse_spec(spec: str) -> dict[str, str] | None:
+    parts = {}
+    for piece in spec.split("/"):
+        if "=" not in piece:
+            return None
+        k, v = piece.split("=", 1)
+        parts[k] = v
+    return parts
+
+
+def _normal_spec(spec: str, by: list[str]) -> str | None:
+    """``spec`` with integer values unpadded, or None if it is not a spec of ``by``."""
+    parts = _parse_spec(spec)
+    if parts is None or list(parts) != by or not all(v.lstrip("-").isdigit() for v in parts.values()):
+        return None
+    return "/".join(f"{k}={int(v)}" for k, v in parts.items())
+
+
+def partition_dirs(spark: SparkSession, root: str, by: list[str] | None = None) -> list[str]:
+    """Partition directory specs under ``root`` that hold at least one data file.
+
+    A file-system glob over directory names only; no data is read.
+    """
+    by = by or list(PARTITION_COLUMNS)
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(root.rstrip("/") + "/" + "/".join(f"{c}=*" for c in by) + "/*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = set()
+    for st in fs.globStatus(pattern) or []:
+        name = st.getPath().getName()
+        if st.isFile() and not name.startswith(("_", ".")):
+            parts = str(st.getPath().getParent().toUri().getPath()).split("/")[-len(by):]
+            found.add("/".join(parts))
+    return sorted(found)
+
+
+def recover_partitions(spark: SparkSession, name: str, root: str, catalog_before: DataFrame) -> DataFrame:
+    """Bring the catalog's partitions of ``name`` in line with the directories under ``root``.
+
+    Returns, per spec listed before or found on disk, ``add``, ``drop`` or
+    ``keep`` (specs compared as text).  Listed specs with no directory are
+    dropped from the catalog; a listed spec that only differs in padding from
+    a real directory names the same partition and is left to the sync, which
+    then registers every directory found.  The list of specs is catalog
+    metadata, small whatever the data volume.
+    """
+    by = list(PARTITION_COLUMNS)
+    disk = partition_dirs(spark, root, by)
+    on_disk = spark.createDataFrame([(s,) for s in disk], "partition_spec string")
+    actions = partition_actions(catalog_before, on_disk)
+    disk_set = set(disk)
+    for row in actions.where(F.col("action") == "drop").collect():
+        normal = _normal_spec(row.partition_spec, by)
+        if normal is None or normal in disk_set:
+            continue
+        values = ", ".join(f"`{k}`={int(v)}" for k, v in _parse_spec(normal).items())
+        spark.sql(f"ALTER TABLE {_check_name(name)} DROP IF EXISTS PARTITION ({values})")
+    sync_partitions(spark, name)
+    return spark.createDataFrame(actions.collect(), "partition_spec string, action string")
