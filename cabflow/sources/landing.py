@@ -86,6 +86,7 @@ def land_new_files(
     # once the new files appear there.
     plan = spark.createDataFrame(plan_landing(fetches, known, year).collect(), "file_name string, status string")
     to_land = plan.where(F.col("status") == "landed").select(F.col("file_name").alias(SOURCE_FILE))
+    # One row per file to land: bounded by the offered file count, not by rows.
     rows = content.join(F.broadcast(to_land), SOURCE_FILE, "left_semi")
     if ROW_ORDER in content.columns:
         # Keep each file's rows in table order inside its landed files; the
