@@ -200,7 +200,6 @@ def analytical_reports_long(processed: DataFrame, year: int = 2025) -> DataFrame
         F.col("PULocationID").alias("g_zone"),
         distance_band("trip_distance").alias("g_band"),
         F.when(in_year, F.col(PICKUP_MONTH)).alias("g_month"),
-        F.lit(True).alias("g_all"),
         "fare_amount",
         "trip_distance",
         "total_amount",

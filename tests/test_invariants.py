@@ -60,3 +60,34 @@ def test_round_half_up_matches_decimal(spark, ints, places):
     got = [r[0] for r in df.select(round_half_up("x", 2)).collect()]
     want = [float(Decimal(repr(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) for v in values]
     assert got == want
+
+
+def test_one_pass_reports_equal_the_five_reports(raw):
+    from cabflow.functions.rules import AS_CODED
+
+    p = raw_to_processed(raw, AS_CODED).cache()
+    long = R.analytical_reports_long(p, 2025).collect()
+    by = {}
+    for r in long:
+        by.setdefault(r.report, {})[r.group_key] = r
+
+    def key(v):
+        return None if v is None else str(v)
+
+    for r in R.rides_by_time_of_day(p).collect():
+        g = by["rides_by_time_of_day"][key(r.pickup_time_of_day)]
+        assert (g.total_rides, g.avg_amount, g.avg_distance) == (r.total_rides, r.avg_amount, r.avg_distance)
+    for r in R.rides_by_hour(p).collect():
+        assert by["rides_by_hour"][key(r.pickup_hour)].total_rides == r.total_rides
+    for r in R.pickups_by_zone(p).collect():
+        assert by["pickups_by_zone"][key(r.PULocationID)].total_rides == r.total_pickups
+    for r in R.rides_by_distance_band(p).collect():
+        g = by["rides_by_distance_band"][key(r.distance_range)]
+        assert (g.total_rides, g.avg_trip_duration, g.avg_amount, g.avg_amount_by_mile) == (
+            r.total_rides, r.avg_trip_duration, r.avg_amount, r.avg_amount_by_mile)
+    months = R.monthly_revenue(p, 2025).collect()
+    assert len(by["monthly_revenue"]) == len(months)
+    for r in months:
+        g = by["monthly_revenue"][key(r.pickup_month)]
+        assert (g.total_rides, g.total_amount, g.avg_amount) == (r.total_rides, r.total_amount, r.avg_amount)
+    p.unpersist()
