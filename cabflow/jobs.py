@@ -261,7 +261,9 @@ def late_rows_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source-file month: rows, checks, surplus repeated keys, kept rows."""
     raw = raw_trips(spark, data_dir)
-    return FL.monthly_quality_scorecard(raw, _read(spark, data_dir, "source_files"), _processed(raw))
+    return FL.monthly_quality_scorecard(
+        raw, _read(spark, data_dir, "source_files"), _processed(raw, columns=["source_file"])
+    )
 
 
 def land_new_files(spark: SparkSession, data_dir: str) -> DataFrame:

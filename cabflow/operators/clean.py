@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.aggregates import count_where
-from cabflow.functions.rules import AS_CODED, AS_DOCUMENTED, RulePreset, preset
+from cabflow.functions.rules import AS_CODED, AS_DOCUMENTED, RULE_COLUMNS, RulePreset, preset
 from cabflow.schema import DROPOFF, PICKUP, ROW_ORDER, TRIP_KEY_WITHOUT_VENDOR
 
 
@@ -122,6 +122,10 @@ def rule_preset_difference(df: DataFrame) -> DataFrame:
     rules keep passes the documented filter too, so a coded-only row was
     removed by the documented four-column deduplication.
     """
+    # Only keys, tested columns and the row position matter here; narrowing
+    # first keeps the two deduplication shuffles small.
+    need = set(AS_CODED.key) | set(AS_DOCUMENTED.key) | set(RULE_COLUMNS) | {ROW_ORDER}
+    df = df.select(*[c for c in df.columns if c in need])
     coded = clean(df, AS_CODED).select(ROW_ORDER, F.lit(True).alias("in_coded"))
     documented = clean(df, AS_DOCUMENTED).select(
         ROW_ORDER, "passenger_count", "fare_amount", PICKUP, DROPOFF, F.lit(True).alias("in_documented")
