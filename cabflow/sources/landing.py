@@ -206,3 +206,57 @@ def recompress(
         "action",
         F.when(F.col("action") == "rewritten", F.coalesce(F.col("n"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows"),
     )
+
+
+def land_folder(spark: SparkSession, source_dir: str, raw_root: str, present: DataFrame | None = None) -> LandingResult:
+    """Land the Parquet files of ``source_dir`` that the raw layer lacks.
+
+    Every file's footer is read first (on executors); a file that cannot be
+    read is reported as ``failed`` and does not stop the others.  Readable
+    files are landed unchanged under ``source_file=<file name>``; names
+    already landed (or listed in ``present``) are ``skipped``.  Call
+    :meth:`LandingResult.raise_if_failed` to fail at the end.
+    """
+    from cabflow.schema import RAW_SCHEMA
+    from cabflow.sources.footers import file_listing
+
+    listing = file_listing(spark, source_dir, "*.parquet")
+    known = landed_names(spark, raw_root)
+    if present is not None:
+        known = known.unionByName(present.select("file_name"))
+    known = known.distinct().withColumn("known", F.lit(True))
+    status = (
+        F.when(F.col("known"), "skipped").when(F.col("codec").isNull() & F.col("row_groups").isNull(), "failed")
+        .otherwise("landed")
+    )
+    # One row per source file, fixed before anything is written.
+    plan = spark.createDataFrame(
+        listing.join(known, "file_name", "left").select("path", "file_name", status.alias("status")).collect(),
+        "path string, file_name string, status string",
+    )
+    paths = [r.path for r in plan.where(F.col("status") == "landed").select("path").collect()]
+    if paths:
+        fields = [f for f in RAW_SCHEMA.fields if f.name != SOURCE_FILE]
+        rows = (
+            spark.read.schema(T.StructType(fields)).parquet(*paths)
+            .withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
+            .select(*RAW_WITH_SOURCE)
+        )
+        check_no_overlap(rows, raw_root)
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(SOURCE_FILE)
+            .parquet(raw_root)
+        )
+    counts = (
+        landed_layer(spark, raw_root).groupBy(F.col(SOURCE_FILE).alias("file_name")).agg(F.count(F.lit(1)).alias("n"))
+        if paths or landed_names(spark, raw_root).limit(1).count() > 0
+        else spark.createDataFrame([], "file_name string, n bigint")
+    )
+    statuses = plan.join(counts, "file_name", "left").select(
+        "file_name",
+        "status",
+        F.when(F.col("status") == "landed", F.coalesce(F.col("n"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows"),
+    )
+    return LandingResult(statuses, raw_root)

@@ -144,3 +144,30 @@ def test_validity_rules_reach_the_scan(spark, small):
     assert "GreaterThan(trip_distance,0.0)" in plan and "GreaterThan(fare_amount,0.0)" in plan
     assert "Not(EqualTo(passenger_count,0))" in plan
     assert "store_and_fwd_flag" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_folder_landing_continues_past_an_unreadable_file(spark, small, scratch_dir):
+    raw = spark.read.parquet(jobs.table(small, "trip_records"))
+    src = posixpath.join(scratch_dir, "incoming")
+    names = sorted(r[0] for r in raw.select("source_file").distinct().collect())[:3]
+    for n in names:
+        part = posixpath.join(scratch_dir, "parts", n)
+        raw.where(F.col("source_file") == n).drop("source_file").coalesce(1).write.parquet(part)
+        written = [f for f in os.listdir(part) if f.endswith(".parquet")][0]
+        os.makedirs(src, exist_ok=True)
+        with open(posixpath.join(part, written), "rb") as fh, open(posixpath.join(src, n), "wb") as out:
+            out.write(fh.read())
+    # A truncated copy, made up for the test: not a readable Parquet file.
+    with open(posixpath.join(src, "trips_2025-13_broken.parquet"), "wb") as out:
+        out.write(b"PAR1 not really parquet")
+    raw_root = posixpath.join(scratch_dir, "raw")
+    first = LD.land_folder(spark, src, raw_root)
+    got = {r.file_name: (r.status, r.rows) for r in first.statuses.collect()}
+    assert got["trips_2025-13_broken.parquet"] == ("failed", 0)
+    for n in names:
+        assert got[n] == ("landed", raw.where(F.col("source_file") == n).count())
+    with pytest.raises(LD.LandingFailed):
+        first.raise_if_failed()
+    again = {r.file_name: r.status for r in LD.land_folder(spark, src, raw_root).statuses.collect()}
+    assert all(again[n] == "skipped" for n in names)
+    assert LD.landed_layer(spark, raw_root).count() == sum(r for _, r in got.values())
