@@ -7,7 +7,8 @@ the memory of seen keys, and because a trip key contains its pickup time,
 only the partitions of the months the batch touches are read for that
 check.  A batch writes its rows under ``stream_batch=<id>`` inside its
 year/month partitions with dynamic overwrite and then records a commit
-marker, so a replay after a stop rewrites the same rows or skips the batch.
+marker, so a replay after a stop skips the batch, keeps its files if they
+were committed whole before the stop, or rewrites the same rows otherwise.
 """
 
 from __future__ import annotations
@@ -37,6 +38,23 @@ def _seen_keys(spark, processed_root: str, months: list[tuple[int, int]], batch_
     return hist.where(cond & (F.col(BATCH_COLUMN) < batch_id)).select(*key)
 
 
+def _already_written(spark, processed_root: str, batch_id: int, out: DataFrame) -> bool:
+    """Whether committed files of this batch exist and hold exactly its rows."""
+    if not exists(spark, processed_root):
+        return False
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{processed_root.rstrip('/')}/*/*/{BATCH_COLUMN}={batch_id}/*.parquet")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.globStatus(pattern):
+        return False
+    written = (
+        spark.read.schema(PROCESSED_STREAM_SCHEMA).parquet(processed_root)
+        .where(F.col(BATCH_COLUMN) == batch_id)
+        .select(*PROCESSED_COLUMNS)
+    )
+    return written.count() == out.count() and written.exceptAll(out).limit(1).count() == 0
+
+
 def clean_batch(batch: DataFrame, batch_id: int, processed_root: str, rules: RulePreset) -> None:
     spark = batch.sparkSession
     marker = posixpath.join(processed_root, "_batches", f"{batch_id}.done")
@@ -58,6 +76,11 @@ def clean_batch(batch: DataFrame, batch_id: int, processed_root: str, rules: Rul
                 match = c if match is None else match & c
             new = first.join(seen, match, "left_anti")
         out = enrich(new.drop(PICKUP_YEAR, PICKUP_MONTH)).select(*PROCESSED_COLUMNS)
+        if _already_written(spark, processed_root, batch_id, out):
+            # A stop fell between the commit of this batch's files and its
+            # marker: keep the files (a downstream stream may have read them).
+            touch(spark, marker)
+            return
         (
             out.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
             .write.mode("overwrite")

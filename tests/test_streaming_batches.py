@@ -13,6 +13,14 @@ from cabflow.streaming import tables
 from cabflow.streaming.clean import clean_batch, read_stream_output
 
 
+def _batch_files(root, batch_id):
+    out = []
+    for dirpath, _, files in os.walk(root):
+        if dirpath.endswith(f"stream_batch={batch_id}"):
+            out += [posixpath.join(dirpath, f) for f in files if f.endswith(".parquet")]
+    return out
+
+
 def _sorted_rows(df):
     return sorted(map(repr, df.select(*PROCESSED_COLUMNS).collect()))
 
@@ -29,8 +37,12 @@ def test_cleaner_batches_replayed_and_split_equal_the_batch_job(spark, data_root
     clean_batch(first, 0, root, AS_CODED)
     # A stop after batch 1's rows were written but before its marker: the replay rewrites them.
     clean_batch(second, 1, root, AS_CODED)
+    files_before = sorted(_batch_files(root, 1))
     os.remove(posixpath.join(root, "_batches", "1.done"))
     clean_batch(second, 1, root, AS_CODED)
+    # Files committed whole are kept, so a downstream stream never sees them twice.
+    assert sorted(_batch_files(root, 1)) == files_before
+    assert os.path.exists(posixpath.join(root, "_batches", "1.done"))
     # The same files offered again later add nothing: their keys are already seen.
     clean_batch(raw, 2, root, AS_CODED)
     assert _sorted_rows(read_stream_output(spark, root)) == _sorted_rows(raw_to_processed(raw))
