@@ -171,3 +171,14 @@ def test_folder_landing_continues_past_an_unreadable_file(spark, small, scratch_
     again = {r.file_name: r.status for r in LD.land_folder(spark, src, raw_root).statuses.collect()}
     assert all(again[n] == "skipped" for n in names)
     assert LD.landed_layer(spark, raw_root).count() == sum(r for _, r in got.values())
+
+
+def test_registered_table_schema_lists_data_then_partition_columns(spark, small):
+    from cabflow.operators.profile import schema_report
+    from cabflow.schema import PROCESSED_COLUMNS
+
+    rows = schema_report(spark.table(jobs._published_table(spark, small))).collect()
+    assert [r.column_name for r in rows] == PROCESSED_COLUMNS
+    assert [(r.column_name, r.data_type) for r in rows[-2:]] == [("pickup_year", "int"), ("pickup_month", "int")]
+    assert all(r.nullable for r in rows)
+    assert [r.position for r in rows] == list(range(1, 26))
