@@ -67,18 +67,22 @@ def publish_processed(
 ) -> PublishResult:
     """Clean, deduplicate, enrich and write the processed layer in one Spark job.
 
-    Raw and kept row counts are collected as observed metrics of the write
-    itself, so the input is read once instead of once per count.  The output
+    The raw row count is an observed metric of the write itself, so the input
+    is read once; the kept count comes from the committed files.  The output
     replaces the whole dataset; a destination overlapping the input is
     refused.  ``report`` receives the counts and the final schema.
     """
-    raw_obs, kept_obs = Observation("raw_rows"), Observation("kept_rows")
+    raw_obs = Observation("raw_rows")
     observed = raw.observe(raw_obs, F.count(F.lit(1)).alias("n"))
     out = processed_with_order(observed, rules).select(*PROCESSED_COLUMNS)
-    out = out.observe(kept_obs, F.count(F.lit(1)).alias("n"))
     write_partitioned(out, path)
-    raw_n, kept_n = int(raw_obs.get["n"]), int(kept_obs.get["n"])
     data = read_processed(raw.sparkSession, path)
+    # Observed metrics are gathered inside the plan, so a stage re-run after a
+    # lost executor can add a task's rows twice.  The kept count is taken from
+    # the committed output instead (Parquet footers, no data read); the raw
+    # count stays observed, since reading the input again would double its scan.
+    kept_n = data.count()
+    raw_n = max(int(raw_obs.get["n"]), kept_n)
     if report is not None:
         report(f"raw rows: {raw_n}, kept rows: {kept_n}, removed rows: {raw_n - kept_n}")
         report(data.schema.treeString())

@@ -3,7 +3,8 @@
 The running aggregates live in Spark's state store (checkpointed with the
 query) and are emitted in update mode: each micro-batch yields only the
 groups it changed, which are then upserted by key into a result table
-versioned by batch id.
+versioned by batch id.  State holds one row per group: hours of pickups,
+months of a year, zones — it grows with time or the zone map, not with trips.
 """
 
 from __future__ import annotations
