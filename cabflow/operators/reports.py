@@ -18,6 +18,14 @@ from cabflow.schema import DURATION, PICKUP, PICKUP_MONTH, PICKUP_YEAR, TIME_OF_
 
 
 
+def _ordered_small(df: DataFrame, *order) -> DataFrame:
+    """Sort a result whose size is bounded by its domain (hours, bands, parts of
+    day, months, days, zones) in one partition.  A global sort would first run
+    a sampling job to pick range boundaries, which costs more than sorting a
+    few hundred rows in one task."""
+    return df.repartition(1).sortWithinPartitions(*order)
+
+
 def _rows():
     return F.count(F.lit(1))
 
@@ -29,47 +37,47 @@ def _fare_per_mile():
 
 def rides_by_time_of_day(processed: DataFrame) -> DataFrame:
     """Rides, mean fare and mean distance per part of the day, busiest first."""
-    return (
+    return _ordered_small(
         processed.groupBy(TIME_OF_DAY)
         .agg(
             _rows().alias("total_rides"),
             avg_2dp("fare_amount").alias("avg_amount"),
             avg_2dp("trip_distance").alias("avg_distance"),
-        )
-        .orderBy(F.desc("total_rides"), TIME_OF_DAY)
+        ),
+        F.desc("total_rides"), TIME_OF_DAY,
     )
 
 
 def rides_by_hour(processed: DataFrame) -> DataFrame:
     """Rides per pickup hour of day (wall clock), in hour order."""
-    return (
+    return _ordered_small(
         processed.groupBy(pickup_hour().alias("pickup_hour"))
-        .agg(_rows().alias("total_rides"))
-        .orderBy("pickup_hour")
+        .agg(_rows().alias("total_rides")),
+        "pickup_hour",
     )
 
 
 def pickups_by_zone(processed: DataFrame) -> DataFrame:
     """Pickups per pickup zone, busiest first, every zone listed (NULL too)."""
-    return (
+    return _ordered_small(
         processed.groupBy("PULocationID")
-        .agg(_rows().alias("total_pickups"))
-        .orderBy(F.desc("total_pickups"), F.asc_nulls_last("PULocationID"))
+        .agg(_rows().alias("total_pickups")),
+        F.desc("total_pickups"), F.asc_nulls_last("PULocationID"),
     )
 
 
 def rides_by_distance_band(processed: DataFrame) -> DataFrame:
     """Per distance band: rides, mean duration, mean fare and mean per-trip fare
     per mile (a mean of ratios, not a ratio of sums), busiest band first."""
-    return (
+    return _ordered_small(
         processed.groupBy(distance_band("trip_distance").alias("distance_range"))
         .agg(
             _rows().alias("total_rides"),
             avg_2dp(DURATION).alias("avg_trip_duration"),
             avg_2dp("fare_amount").alias("avg_amount"),
             avg_2dp(_fare_per_mile()).alias("avg_amount_by_mile"),
-        )
-        .orderBy(F.desc("total_rides"), "distance_range")
+        ),
+        F.desc("total_rides"), "distance_range",
     )
 
 
@@ -79,28 +87,28 @@ def monthly_revenue(processed: DataFrame, year: int = 2025) -> DataFrame:
     The filter is on the partition column, so over the published layer only
     that year's directories are read.
     """
-    return (
+    return _ordered_small(
         processed.where(F.col(PICKUP_YEAR) == F.lit(year))
         .groupBy(PICKUP_MONTH)
         .agg(
             _rows().alias("total_rides"),
             sum_2dp("total_amount").alias("total_amount"),
             avg_2dp("total_amount").alias("avg_amount"),
-        )
-        .orderBy(PICKUP_MONTH)
+        ),
+        PICKUP_MONTH,
     )
 
 
 def daily_revenue(processed: DataFrame) -> DataFrame:
     """Rides, revenue and mean revenue per pickup calendar date, any year."""
-    return (
+    return _ordered_small(
         processed.groupBy(F.to_date(F.col(PICKUP)).alias("pickup_date"))
         .agg(
             _rows().alias("total_rides"),
             sum_2dp("total_amount").alias("total_amount"),
             avg_2dp("total_amount").alias("avg_amount"),
-        )
-        .orderBy("pickup_date")
+        ),
+        "pickup_date",
     )
 
 
@@ -160,14 +168,14 @@ def rides_by_pickup_year(raw: DataFrame, rules: str | RulePreset = AS_CODED) ->
     aggregate over the raw rows, without materialising the processed layer.
     """
     p = preset(rules)
-    return (
+    return _ordered_small(
         raw.where(F.col(PICKUP).isNotNull())
         .groupBy(F.year(PICKUP).cast("int").alias(PICKUP_YEAR))
         .agg(
             _rows().alias("raw_rows"),
             F.count_distinct(F.when(p.valid(), F.struct(*p.key))).alias("processed_rows"),
-        )
-        .orderBy(PICKUP_YEAR)
+        ),
+        PICKUP_YEAR,
     )
 
 
@@ -262,6 +270,7 @@ def payment_mix_by_month(processed: DataFrame) -> DataFrame:
         avg_2dp("tip_amount").alias("avg_tip"),
     )
     month = Window.partitionBy(PICKUP_YEAR, PICKUP_MONTH)
-    return counts.withColumn(
+    counts = counts.withColumn(
         "ride_share", round_half_up(F.col("total_rides") / F.sum("total_rides").over(month), 4)
-    ).orderBy(PICKUP_YEAR, PICKUP_MONTH, F.asc_nulls_last("payment_type"))
+    )
+    return _ordered_small(counts, PICKUP_YEAR, PICKUP_MONTH, F.asc_nulls_last("payment_type"))
