@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import chat, licenses, linededup, mixture, neardup, packing, pieces, quality
+from cabflow.llm import chat, covertree, licenses, linededup, mixture, neardup, packing, pieces, quality, suffixes
 from cabflow.llm.text import read_table, whole
 from cabflow.sources.layout import fresh_dir
 
@@ -51,14 +51,14 @@ def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return digest_pieces(read_table(spark, data_dir, "documents"))
 
 
-def digest_pieces(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of documents."""
+def digest_pieces(docs: DataFrame, *more: str) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of documents; ``more`` may name ``ids`` itself."""
     model = pieces.read_model(vocabulary("piece_bpe_32k.model"))
     encoded = docs.select("doc_id", pieces.encode(whole("text"), model).alias("ids"))
     return encoded.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"), *more,
     )
 
 
@@ -74,3 +74,14 @@ def write_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, and the one document kept of it."""
     return neardup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the long passages that occur more than once."""
+    cut = suffixes.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner products for every hundredth vector."""
+    return covertree.top_products(read_table(spark, data_dir, "embeddings"))
