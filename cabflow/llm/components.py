@@ -31,6 +31,7 @@ def components(edges: DataFrame) -> DataFrame:
     """
     u, v = edges.columns
     links = edges.select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).where("u > v").distinct()
+    links = written(links, "links")  # each round reads its links several times
     state = None
     while True:
         links = written(_towards_smallest(_towards_smallest(links, True), False), "links")
