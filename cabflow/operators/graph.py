@@ -6,23 +6,16 @@ at each step, follows a trip out of the current zone with probability
 chosen uniformly; from a zone with no outgoing trips the rider always jumps.
 
 Trips are first reduced to one weighted edge per (pickup zone, drop-off zone)
-pair, a partial-aggregated shuffle.  The edge list is bounded by the square of
-the number of zones, whatever the trip volume.  When the node count is small
-enough (checked, not assumed) the exact solution of the linear system is
-computed in one task; larger graphs run power iteration as Spark joins and
-aggregates.
+pair, a partial-aggregated shuffle.  Each step of the rider is a join of the
+edges with the current shares and a grouped sum, repeated until the shares no
+longer change.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RESULT_SCHEMA = "zone int, rank double"
-
 
 def trip_edges(trips: DataFrame, src: str = "PULocationID", dst: str = "DOLocationID") -> DataFrame:
     """``(src, dst, w)`` trip counts between zones; trips missing a zone are left out."""
@@ -33,78 +26,27 @@ def trip_edges(trips: DataFrame, src: str = "PULocationID", dst: str = "DOLocati
     )
 
 
-def _solve_exact(damping: float):
-    def solve(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import numpy as np
-
-        edges = pd.concat(list(groups), ignore_index=True)
-        if edges.empty:
-            yield pd.DataFrame({"zone": pd.Series([], dtype="int32"), "rank": pd.Series([], dtype="float64")})
-            return
-        nodes = np.unique(np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()]))
-        n = len(nodes)
-        si = np.searchsorted(nodes, edges["src"].to_numpy())
-        di = np.searchsorted(nodes, edges["dst"].to_numpy())
-        w = edges["w"].to_numpy(dtype=float)
-        out = np.bincount(si, weights=w, minlength=n)
-        m = np.zeros((n, n))
-        np.add.at(m, (di, si), w / out[si])
-        dangling = (out == 0).astype(float)
-        a = np.eye(n) - damping * m - (damping / n) * np.outer(np.ones(n), dangling)
-        r = np.linalg.solve(a, np.full(n, (1.0 - damping) / n))
-        r = r / r.sum()
-        yield pd.DataFrame({"zone": nodes.astype("int32"), "rank": r})
-
-    return solve
-
-
-def _power_iteration(edges: DataFrame, damping: float, tol: float, max_iter: int) -> DataFrame:
-    nodes = edges.select(F.col("src").alias("zone")).union(edges.select(F.col("dst").alias("zone"))).distinct()
-    nodes = nodes.checkpoint()
-    n = nodes.count()
-    out_w = edges.groupBy(F.col("src").alias("zone")).agg(F.sum("w").alias("W"))
-    probs = edges.join(out_w, edges["src"] == out_w["zone"]).select("src", "dst", (F.col("w") / F.col("W")).alias("p"))
-    probs = probs.checkpoint()
-    dangling = nodes.join(out_w, "zone", "left_anti").checkpoint()
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    for _ in range(max_iter):
-        dm = dangling.join(ranks, "zone").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        contrib = (
-            probs.join(ranks, probs["src"] == ranks["zone"])
-            .groupBy(F.col("dst").alias("zone"))
-            .agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
-        )
-        new = nodes.join(contrib, "zone", "left").select(
-            "zone",
-            (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dm / n))).alias(
-                "rank"
-            ),
-        )
-        new = new.checkpoint()
-        delta = new.join(ranks.withColumnRenamed("rank", "old"), "zone").agg(
-            F.sum(F.abs(F.col("rank") - F.col("old")))
-        ).first()[0]
-        ranks = new
-        if delta is not None and delta < tol:
-            break
-    return ranks.select(F.col("zone").cast("int"), "rank")
-
+def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
+    """Stationary visit share per zone, summing to 1 over the zones seen in trips.
 
-def zone_flow_rank(
-    trips: DataFrame,
-    damping: float = 0.85,
-    max_exact_nodes: int = 4000,
-    tol: float = 1e-12,
-    max_iter: int = 500,
-) -> DataFrame:
-    """Stationary visit share per zone, summing to 1 over the zones seen in trips."""
+    ``flow`` is what a zone gets along trips.  All shares sum to 1, so what
+    isn't passed on along trips, from jumps and from zones without outgoing
+    trips, is dealt evenly.  The iteration contracts by ``damping`` or more per
+    step, so it ends; it stops when the flows change by less than ``tol``.
+    """
     edges = trip_edges(trips).checkpoint()
-    n = edges.select("src").union(edges.select("dst")).distinct().count()
-    if n <= max_exact_nodes:
-        # At most max_exact_nodes**2 edges: a proven bound for one task.
-        return (
-            edges.withColumn("g", F.lit(0))
-            .groupBy("g")
-            .applyInPandas(lambda pdf: next(_solve_exact(damping)(iter([pdf]))), RESULT_SCHEMA)
-        )
-    return _power_iteration(edges, damping, tol, max_iter)
+    totals = edges.groupBy(F.col("src").alias("from")).agg(F.sum("w").alias("total"))
+    moves = edges.join(totals, F.col("src") == F.col("from")).select("src", "dst", (F.col("w") / F.col("total")).alias("p")).checkpoint()
+    zones = edges.select(F.col("src").alias("zone")).union(edges.select("dst")).distinct().checkpoint()
+    n = zones.count()
+    if n == 0:
+        return zones.select("zone", F.lit(0.0).alias("rank"))
+    shares = zones.select("zone", F.lit(1.0 / n).alias("rank"), F.lit(0.0).alias("flow"))
+    while True:
+        passed = moves.join(shares, F.col("src") == F.col("zone")).groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("next"))
+        step = shares.join(passed, F.col("zone") == F.col("dst"), "left")
+        step = step.select("zone", F.coalesce("next", F.lit(0.0)).alias("flow"), F.abs(F.coalesce("next", F.lit(0.0)) - F.col("flow")).alias("change")).checkpoint()
+        total, change = step.agg(F.sum("flow"), F.sum("change")).first()
+        shares = step.select("zone", (damping * F.col("flow") + (1.0 - damping * total) / n).alias("rank"), "flow")
+        if change < tol:
+            return shares.select("zone", "rank")

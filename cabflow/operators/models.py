@@ -48,13 +48,22 @@ def _finite(*cols: str) -> Column:
     return cond
 
 
-def _plausible(df: DataFrame) -> DataFrame:
-    """Trips with finite features inside everyday ranges (as for the fare model)."""
-    return df.where(
+#: Largest distance in miles and duration in minutes of a trip that the models describe.
+MAX_MILES, MAX_MINUTES = 100.0, 300.0
+
+
+def _plausible(df: DataFrame, max_miles: float, max_minutes: float) -> tuple[DataFrame, Column]:
+    """Trips with finite features inside the given ranges, and the number of the others.
+
+    One trip of 300,000 miles would set the scale of all distances, so such
+    trips are counted apart, as ``left_out`` in each result.
+    """
+    fits = (
         _finite("trip_distance", DURATION, "fare_amount")
-        & (F.col("trip_distance") > 0) & (F.col("trip_distance") <= 100)
-        & (F.col(DURATION) > 0) & (F.col(DURATION) <= 300)
+        & (F.col("trip_distance") > 0) & (F.col("trip_distance") <= max_miles)
+        & (F.col(DURATION) > 0) & (F.col(DURATION) <= max_minutes)
     )
+    return df.where(fits), F.lit(df.where(~fits).count())
 
 
 def holdout_flag(test_share: float = 0.2, seed: int = 7, key: list[str] | None = None) -> Column:
@@ -64,14 +73,18 @@ def holdout_flag(test_share: float = 0.2, seed: int = 7, key: list[str] | None =
     return h < F.lit(test_share)
 
 
-def trip_clusters(processed: DataFrame, k: int = 8, seed: int = 11, max_iter: int = 40) -> DataFrame:
+def trip_clusters(
+    processed: DataFrame, k: int = 8, seed: int = 11, max_iter: int = 40,
+    max_miles: float = MAX_MILES, max_minutes: float = MAX_MINUTES,
+) -> DataFrame:
     """Segment trips by pickup hour, distance, duration and fare with k-means.
 
     Features are standardised so that no unit dominates.  One row per
     cluster: size, the centroid in original units (the members' means), and
     the members' mean squared distance to it in standardised units.
     """
-    data = _plausible(processed).withColumn("pickup_hour", pickup_hour().cast("double"))
+    usable, left_out = _plausible(processed, max_miles, max_minutes)
+    data = usable.withColumn("pickup_hour", pickup_hour().cast("double"))
     assembler = VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster")
@@ -93,19 +106,24 @@ def trip_clusters(processed: DataFrame, k: int = 8, seed: int = 11, max_iter: in
             *[F.avg(c).alias(f"mean_{c}") for c in CLUSTER_FEATURES],
             F.avg(sq).alias("mean_sq_distance"),
         )
+        .withColumn("left_out", left_out)
         .orderBy("cluster")
     )
 
 
-def trip_duration_model(processed: DataFrame, test_share: float = 0.2, seed: int = 7) -> DataFrame:
+def trip_duration_model(
+    processed: DataFrame, test_share: float = 0.2, seed: int = 7,
+    max_miles: float = MAX_MILES, max_minutes: float = MAX_MINUTES,
+) -> DataFrame:
     """Predict trip duration from pickup zone, drop-off zone, hour and distance.
 
     A random forest is trained on the training rows; the result lists, for
     the train and the held-out test rows, the count, RMSE and MAE in minutes,
     and the RMSE of always predicting the training mean (the baseline).
     """
+    usable, left_out = _plausible(processed, max_miles, max_minutes)
     data = (
-        _plausible(processed)
+        usable
         .where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
         .withColumn("pickup_hour", pickup_hour().cast("double"))
         .withColumn("split", F.when(holdout_flag(test_share, seed), "test").otherwise("train"))
@@ -126,13 +144,16 @@ def trip_duration_model(processed: DataFrame, test_share: float = 0.2, seed: int
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(base * base)).alias("baseline_rmse"),
-    )
+    ).withColumn("left_out", left_out)
 
 
 CARD = 1
 
 
-def tip_presence_classifier(processed: DataFrame, test_share: float = 0.2, seed: int = 7) -> DataFrame:
+def tip_presence_classifier(
+    processed: DataFrame, test_share: float = 0.2, seed: int = 7,
+    max_miles: float = MAX_MILES, max_minutes: float = MAX_MINUTES,
+) -> DataFrame:
     """Whether a card trip gets a tip, from zone, hour, distance, fare and passengers.
 
     Label: ``tip_amount > 0``.  Zones and hours are one-hot encoded and a
@@ -140,8 +161,9 @@ def tip_presence_classifier(processed: DataFrame, test_share: float = 0.2, seed:
     share of tipped trips, area under the ROC curve, accuracy at 0.5, and the
     accuracy of always predicting the majority class of the training rows.
     """
+    usable, left_out = _plausible(processed, max_miles, max_minutes)
     data = (
-        _plausible(processed)
+        usable
         .where((F.col("payment_type") == CARD) & F.col("tip_amount").isNotNull() & ~F.isnan("tip_amount"))
         .where(F.col("PULocationID").isNotNull() & F.col("passenger_count").isNotNull())
         .withColumn("label", (F.col("tip_amount") > 0).cast("double"))
@@ -167,7 +189,7 @@ def tip_presence_classifier(processed: DataFrame, test_share: float = 0.2, seed:
         F.avg("label").alias("tipped_share"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
         F.avg((F.lit(majority) == F.col("label")).cast("double")).alias("baseline_accuracy"),
-    ).withColumn("auc", auc_col)
+    ).withColumn("auc", auc_col).withColumn("left_out", left_out)
 
 
 WEEK_HOURS = 168
@@ -205,25 +227,20 @@ def seasonal_forecast(counts: DataFrame, origin, weeks: int = 4) -> DataFrame:
     )
 
 
-def _latest_full_week_start(counts: DataFrame, year: int):
-    """Midnight of the Monday starting the last full week of ``year`` in the data."""
-    last = counts.where(F.year("hour_start") == year).agg(F.max("hour_start")).first()[0]
-    if last is None:
-        return None
+def _first_day_after(counts: DataFrame, year: int):
+    """Midnight after the last day of ``year`` with pickups in the data."""
     import datetime as dt
 
-    day = dt.datetime(last.year, last.month, last.day)
-    monday = day - dt.timedelta(days=day.weekday())
-    if last < monday + dt.timedelta(hours=WEEK_HOURS - 1):
-        monday -= dt.timedelta(days=7)
-    return monday
+    last = counts.where(F.year("hour_start") == year).agg(F.max("hour_start")).first()[0]
+    return None if last is None else dt.datetime(last.year, last.month, last.day) + dt.timedelta(days=1)
 
 
 def zone_demand_forecast(processed: DataFrame, year: int = 2025, weeks: int = 4) -> DataFrame:
     """Hourly pickups per zone for the week after the data, from the same hours
     of the previous ``weeks`` weeks.
 
-    The method is checked on the last full week of the data: that week is
+    The week starts on the day after the last one observed.  The method is
+    checked on the last seven days of the data: that week is
     forecast from the weeks before it and compared with what happened.  The
     result holds the next week's forecast rows (``kind = 'forecast'``) and
     one summary row per method for the held-out week (``kind = 'holdout_mae'``:
@@ -233,11 +250,11 @@ def zone_demand_forecast(processed: DataFrame, year: int = 2025, weeks: int = 4)
     import datetime as dt
 
     counts = hourly_zone_counts(processed).checkpoint()
-    held = _latest_full_week_start(counts, year)
+    nxt = _first_day_after(counts, year)
     spark = processed.sparkSession
-    if held is None:
+    if nxt is None:
         return spark.createDataFrame([], FORECAST_SCHEMA)
-    nxt = held + dt.timedelta(days=7)
+    held = nxt - dt.timedelta(days=7)
     forecast = seasonal_forecast(counts, nxt, weeks)
     actual = counts.where((F.col("hour_start") >= F.lit(held)) & (F.col("hour_start") < F.lit(nxt)))
     keys = ["PULocationID", "hour_start"]

@@ -127,18 +127,19 @@ def fare_linear_model(
         F.var_pop(y).alias("vy"),
     )
     det = F.col("v11") * F.col("v22") - F.col("v12") * F.col("v12")
-    b1 = (F.col("c1") * F.col("v22") - F.col("c2") * F.col("v12")) / det
-    b2 = (F.col("c2") * F.col("v11") - F.col("c1") * F.col("v12")) / det
+    # NULL where one row or collinear rows leave the coefficients undetermined
+    b1 = F.try_divide(F.col("c1") * F.col("v22") - F.col("c2") * F.col("v12"), det)
+    b2 = F.try_divide(F.col("c2") * F.col("v11") - F.col("c1") * F.col("v12"), det)
     return m.select(
         F.col("n").cast("bigint"),
         (F.col("my") - b1 * F.col("m1") - b2 * F.col("m2")).alias("intercept"),
         b1.alias("coef_distance"),
         b2.alias("coef_duration"),
-        ((b1 * F.col("c1") + b2 * F.col("c2")) / F.col("vy")).alias("r2"),
+        F.try_divide(b1 * F.col("c1") + b2 * F.col("c2"), F.col("vy")).alias("r2"),
     )
 
 
-def sigma_clip(values: DataFrame, column: str = "x", k: float = 3.0, max_rounds: int = 1000) -> DataFrame:
+def sigma_clip(values: DataFrame, column: str = "x", k: float = 3.0) -> DataFrame:
     """Trim values farther than ``k`` sample standard deviations from the mean
     until a round removes nothing.
 
@@ -154,7 +155,7 @@ def sigma_clip(values: DataFrame, column: str = "x", k: float = 3.0, max_rounds:
     start = stats["n"]
     prev_n, m, s = stats["n"], stats["m"], stats["s"]
     rounds = 1
-    while rounds < max_rounds:
+    while True:
         if m is None or s is None:
             bound = F.lit(False)
         else:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.rules import AS_CODED, RULE_COLUMNS, RulePreset, preset
@@ -67,22 +67,16 @@ def publish_processed(
 ) -> PublishResult:
     """Clean, deduplicate, enrich and write the processed layer in one Spark job.
 
-    The raw row count is an observed metric of the write itself, so the input
-    is read once; the kept count comes from the committed files.  The output
+    Both counts come from file footers, without reading columns, so they are
+    exact even if tasks are repeated, and the rules reach the scan.  The output
     replaces the whole dataset; a destination overlapping the input is
     refused.  ``report`` receives the counts and the final schema.
     """
-    raw_obs = Observation("raw_rows")
-    observed = raw.observe(raw_obs, F.count(F.lit(1)).alias("n"))
-    out = processed_with_order(observed, rules).select(*PROCESSED_COLUMNS)
+    raw_n = raw.count()
+    out = processed_with_order(raw, rules).select(*PROCESSED_COLUMNS)
     write_partitioned(out, path)
     data = read_processed(raw.sparkSession, path)
-    # Observed metrics are gathered inside the plan, so a stage re-run after a
-    # lost executor can add a task's rows twice.  The kept count is taken from
-    # the committed output instead (Parquet footers, no data read); the raw
-    # count stays observed, since reading the input again would double its scan.
     kept_n = data.count()
-    raw_n = max(int(raw_obs.get["n"]), kept_n)
     if report is not None:
         report(f"raw rows: {raw_n}, kept rows: {kept_n}, removed rows: {raw_n - kept_n}")
         report(data.schema.treeString())
@@ -94,13 +88,18 @@ def publish_with_quarantine(
 ) -> tuple[DataFrame, DataFrame]:
     """Write kept rows to the processed layer and rejected rows, with reasons, apart.
 
-    Returns both written datasets, read back.  The survivors are
+    Returns both written datasets, read back.  Destinations that overlap the
+    input or each other are refused before anything is written.  The survivors are
     checkpointed into the shared checkpoint folder once and feed both writes,
     so the deduplication shuffle is not repeated.
     """
     from cabflow.operators.clean import clean
-    from cabflow.sources.layout import work_root
+    from cabflow.sources.layout import OverlapError, check_no_overlap, is_under, work_root
 
+    for path in (kept_path, quarantine_path):
+        check_no_overlap(raw, path)
+    if is_under(kept_path, quarantine_path) or is_under(quarantine_path, kept_path):
+        raise OverlapError(f"destinations {kept_path!r} and {quarantine_path!r} overlap")
     work_root(raw.sparkSession)
     survivors = clean(raw, rules).checkpoint()
     kept, rejected = quarantine(raw, rules, kept=survivors)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cabflow.functions.columns import round_half_up
 from cabflow.schema import PICKUP, PICKUP_MONTH, PICKUP_YEAR
 from cabflow.streaming import tables
+from cabflow.streaming.fs import batch_numbers
 
 HOURLY_SCHEMA = (
     "window_start timestamp_ntz, window_end timestamp_ntz, total_rides bigint, sum_fare double, sum_total double"
@@ -25,8 +26,14 @@ ZONE_SCHEMA = "PULocationID int, total_pickups bigint"
 
 
 def _run(agg: DataFrame, shape, root: str, keys: list[str], checkpoint: str, once: bool) -> StreamingQuery:
+    number = batch_numbers(agg.sparkSession, root, checkpoint, "", "version=")
+
     def sink(df: DataFrame, batch_id: int) -> None:
-        tables.upsert(shape(df), root, keys, batch_id)
+        updates = shape(df).persist()  # the upsert reads it twice
+        try:
+            tables.upsert(updates, root, keys, number(batch_id))
+        finally:
+            updates.unpersist()
 
     w = agg.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     if once:

@@ -23,7 +23,7 @@ from cabflow.functions.rules import AS_CODED, RulePreset, preset
 from cabflow.operators.clean import deduplicate
 from cabflow.operators.enrich import enrich
 from cabflow.schema import PICKUP, PICKUP_MONTH, PICKUP_YEAR, PROCESSED_COLUMNS
-from cabflow.streaming.fs import exists, touch
+from cabflow.streaming.fs import batch_numbers, exists, touch
 from cabflow.streaming.sources import BATCH_COLUMN, PROCESSED_STREAM_SCHEMA
 
 
@@ -103,8 +103,9 @@ def clean_stream(
 ) -> StreamingQuery:
     """Run the streaming cleaner from a raw trip stream into ``processed_root``."""
     p = preset(rules)
+    number = batch_numbers(stream.sparkSession, processed_root, checkpoint, "_batches", "", ".done")
     w = (
-        stream.writeStream.foreachBatch(lambda df, bid: clean_batch(df, bid, processed_root, p))
+        stream.writeStream.foreachBatch(lambda df, bid: clean_batch(df, number(bid), processed_root, p))
         .option("checkpointLocation", checkpoint)
     )
     if once:

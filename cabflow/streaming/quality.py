@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabflow.functions.aggregates import count_where
 from cabflow.schema import DROPOFF, PICKUP, SOURCE_FILE
-from cabflow.streaming.fs import exists
+from cabflow.streaming.fs import batch_numbers, exists
 
 CHECKS_SCHEMA = (
     "source_file string, rows bigint, nonpositive_distance bigint, negative_fare bigint, "
@@ -37,8 +37,10 @@ def file_checks_stream(stream: DataFrame, checks_root: str, checkpoint: str, *,
     ``batch=<id>`` folder, which a replay replaces.
     """
 
+    number = batch_numbers(stream.sparkSession, checks_root, checkpoint, "", "batch=")
+
     def sink(df: DataFrame, batch_id: int) -> None:
-        file_checks(df).write.mode("overwrite").parquet(posixpath.join(checks_root, f"batch={batch_id}"))
+        file_checks(df).write.mode("overwrite").parquet(posixpath.join(checks_root, f"batch={number(batch_id)}"))
 
     w = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if once:

@@ -16,7 +16,7 @@ PROCESSED_STREAM_SCHEMA = T.StructType(
 )
 
 
-def raw_trip_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def raw_trip_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Raw trip files as they arrive in ``source_dir``, under the declared schema.
 
     The schema is declared, never inferred, so a stream cannot drift.  Files

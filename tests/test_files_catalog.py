@@ -182,3 +182,16 @@ def test_registered_table_schema_lists_data_then_partition_columns(spark, small)
     assert [(r.column_name, r.data_type) for r in rows[-2:]] == [("pickup_year", "int"), ("pickup_month", "int")]
     assert all(r.nullable for r in rows)
     assert [r.position for r in rows] == list(range(1, 26))
+
+
+def test_quarantine_refuses_to_overwrite_its_input(spark, small, scratch_dir):
+    from cabflow.plans.processed import publish_with_quarantine
+
+    folder = os.path.join(scratch_dir, "raw")
+    jobs.raw_trips(spark, small).write.parquet(folder)
+    raw = spark.read.parquet(folder)
+    n = raw.count()
+    for kept, rejected in ((folder, scratch_dir + "/q"), (scratch_dir + "/k", folder), (scratch_dir + "/k", scratch_dir + "/k/q")):
+        with pytest.raises(OverlapError):
+            publish_with_quarantine(raw, kept, rejected)
+    assert spark.read.parquet(folder).count() == n

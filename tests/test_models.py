@@ -41,6 +41,7 @@ def test_clusters_are_a_fixed_point(spark, data_dir, processed):
                    r[i["fare_amount"]]] for r in rows], dtype=float)
     got = jobs.trip_clusters(spark, data_dir).collect()
     assert len(got) == 8 and sum(r.trips for r in got) == len(x)
+    assert {r.left_out for r in got} == {len(processed[1]) - len(x)}
     mu, sd = x.mean(axis=0), x.std(axis=0, ddof=1)
     z = (x - mu) / sd
     centers = np.array([[r.mean_pickup_hour, r.mean_trip_distance, r.mean_trip_duration_minutes, r.mean_fare_amount]
@@ -77,7 +78,8 @@ def test_forecast_is_the_mean_of_the_previous_weeks(spark, data_dir, processed):
     df = jobs.zone_demand_forecast(spark, data_dir)
     fc = df.where("kind = 'forecast'").collect()
     start = min(r.hour_start for r in fc)
-    assert start.weekday() == 0 and start.hour == 0
+    last = max(t for r in rows if (t := r[i["tpep_pickup_datetime"]]) is not None and t.year == 2025)
+    assert start == dt.datetime(last.year, last.month, last.day) + dt.timedelta(days=1)
     assert max(r.hour_start for r in fc) < start + dt.timedelta(days=7)
     lo = start - dt.timedelta(days=28)
     past = sum(1 for r in rows if r[i["PULocationID"]] is not None and r[i["tpep_pickup_datetime"]] is not None

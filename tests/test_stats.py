@@ -155,3 +155,22 @@ def test_zone_flow_rank_matches_power_iteration(spark, case):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
     for z in nodes:
         assert got[z] == pytest.approx(r[idx[z]], rel=1e-6, abs=1e-12)
+
+
+def test_zone_rank_of_a_small_graph(spark):
+    from cabflow.operators.graph import zone_flow_rank
+
+    # 1 and 2 send riders to each other, 3 has no way out
+    trips = spark.createDataFrame([(1, 2), (2, 1), (1, 3), (None, 1)], "PULocationID int, DOLocationID int")
+    got = {r.zone: r.rank for r in zone_flow_rank(trips).collect()}
+    even = (0.15 + 0.85 * got[3]) / 3
+    assert got[1] == pytest.approx(even + 0.85 * got[2]) and got[2] == pytest.approx(even + 0.425 * got[1])
+    assert sum(got.values()) == pytest.approx(1) and zone_flow_rank(trips.limit(0)).count() == 0
+
+
+def test_linear_model_of_one_trip_has_no_coefficients(spark):
+    from cabflow.operators.stats import fare_linear_model
+
+    one = spark.createDataFrame([(1.0, 5.0, 9.0)], "trip_distance double, trip_duration_minutes double, fare_amount double")
+    row = fare_linear_model(one).first()
+    assert row.n == 1 and row.coef_distance is None and row.r2 is None

@@ -63,3 +63,22 @@ def test_result_table_versions_replay_to_the_same_state(spark, scratch_dir):
     tables.accumulate(b, acc, ["zone"], ["n"], 1)
     got = sorted(map(tuple, tables.read_table(spark, acc, "zone int, n bigint").collect()), key=repr)
     assert got == sorted([(1, 25), (None, 2), (3, 1)], key=repr)
+
+
+def test_new_checkpoint_over_old_output_adds_new_files(spark, data_root, scratch_dir):
+    from cabflow.streaming.clean import clean_stream
+    from cabflow.streaming.quality import file_checks_stream, read_checks
+    from cabflow.streaming.sources import raw_trip_stream
+
+    raw = jobs.raw_trips(spark, os.path.join(data_root, "sf0.001"))
+    files = sorted(r[0] for r in raw.select(SOURCE_FILE).distinct().collect())
+    source, root, checks = (posixpath.join(scratch_dir, n) for n in ("source", "out", "checks"))
+    for turn, names in enumerate((files[:1], files[1:2])):
+        rows = raw.where(F.col(SOURCE_FILE).isin(names))
+        rows.drop("_row_order").coalesce(1).write.mode("append").partitionBy(SOURCE_FILE).parquet(source)
+        for run in (0, 1):  # the second run finds nothing new
+            clean_stream(raw_trip_stream(spark, source), root, posixpath.join(scratch_dir, f"clean-{turn}")).awaitTermination()
+        file_checks_stream(raw_trip_stream(spark, source), checks, posixpath.join(scratch_dir, f"checks-{turn}")).awaitTermination()
+    want = raw_to_processed(raw.where(F.col(SOURCE_FILE).isin(files[:2])))
+    assert read_stream_output(spark, root).count() == want.count()
+    assert {r.source_file for r in read_checks(spark, checks).collect()} == set(files[:2])
