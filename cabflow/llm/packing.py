@@ -14,7 +14,9 @@ any store that Spark writes to can hold and which carry the offsets:
 
 from __future__ import annotations
 
+import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -54,10 +56,11 @@ class WordwiseTokenizer:
     with other spacing go to the tokenizer as they are.
     """
 
-    #: Words remembered at most; beyond it the memory starts anew.
-    MEMORY = 1_000_000
+    #: Words remembered at most, beyond it the memory starts anew, and texts taken at a time.
+    MEMORY, TEXTS = 400_000, 200
 
     def __init__(self, spec: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
@@ -65,27 +68,26 @@ class WordwiseTokenizer:
         self.words: dict[str, bytes | None] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as unsigned 32-bit integers."""
-        for text in texts:
-            head, *rest = text.split(" ")
-            known = self.words
-            new = list(set(rest).difference(known))
+        known = self.words
+        for k in range(0, len(texts), self.TEXTS):
+            some = texts[k : k + self.TEXTS]
+            cut = [text.split(" ") for text in some]
+            heads = self._ids([parts.pop(0) for parts in cut])
+            new = set().union(*cut).difference(known)
             if len(known) + len(new) > self.MEMORY:
                 known.clear()
-                new = list(set(rest))
-            if new:
-                known.update(zip(new, self._ids([f" {w}" for w in new])))
-                known.update((w, None) for w in new if not w or w[0].isspace() or w[-1].isspace())
-            if head[-1:].isspace():
-                yield self._ids([text])[0]
-                continue
-            try:
-                yield b"".join([*self._ids([head]), *map(known.__getitem__, rest)])
-            except TypeError:  # a part with white space at its ends
-                yield self._ids([text])[0]
+                new = set().union(*cut)
+            listed = list(new)
+            known.update(zip(listed, self._ids([f" {w}" for w in listed])))
+            known.update((w, None) for w in listed if not w or w[0].isspace() or w[-1].isspace())
+            for text, head, parts in zip(some, heads, cut):
+                ids = None if text.partition(" ")[0][-1:].isspace() else [head, *map(known.__getitem__, parts)]
+                # a part with white space at its ends belongs with its neighbours
+                yield self._ids([text])[0] if ids is None or None in ids else b"".join(ids)
 
 
 def write_ids(docs: DataFrame, path: str, spec: str, end_id: int, doc_id: str = "doc_id", text: str = "text", block_ids: int = 1 << 16) -> None:
