@@ -18,6 +18,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -65,11 +66,28 @@ class WordwiseTokenizer:
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
+        self.after_space = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.after_space[i] = token.startswith("Ġ")  # the byte 0x20 in such vocabularies
         self.words: dict[str, bytes | None] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words, each with a space before it; None for one with white space at its ends."""
+        plain = [w for w in words if w and not (w[0].isspace() or w[-1].isspace())]
+        self.words.update(dict.fromkeys(words))
+        if not plain:
+            return
+        # Encoded as one text: each word has one space, with which its first token starts.
+        joined = self._ids([" " + " ".join(plain)])[0]
+        starts = np.flatnonzero(self.after_space[np.frombuffer(joined, np.uint32)]) * 4
+        if len(starts) != len(plain):
+            raise ValueError("the tokenizer joins words across single spaces")
+        ends = [*starts[1:].tolist(), len(joined)]
+        self.words.update(zip(plain, map(joined.__getitem__, map(slice, starts.tolist(), ends))))
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as unsigned 32-bit integers."""
         known = self.words
@@ -81,15 +99,19 @@ class WordwiseTokenizer:
             if len(known) + len(new) > self.MEMORY:
                 known.clear()
                 new = set().union(*cut)
-            listed = list(new)
-            known.update(zip(listed, self._ids([f" {w}" for w in listed])))
-            known.update((w, None) for w in listed if not w or w[0].isspace() or w[-1].isspace())
+            self._learn(new)
             for text, head, parts in zip(some, heads, cut):
                 ids = None if text.partition(" ")[0][-1:].isspace() else [head, *map(known.__getitem__, parts)]
                 # a part with white space at its ends belongs with its neighbours
                 yield self._ids([text])[0] if ids is None or None in ids else b"".join(ids)
 
 
+@lru_cache(maxsize=1)
+def tokenizer_of(spec: str) -> WordwiseTokenizer:
+    """The tokenizer of this Python process, whose words serve all tasks that run in it."""
+    return WordwiseTokenizer(spec)
+
+
 def write_ids(docs: DataFrame, path: str, spec: str, end_id: int, doc_id: str = "doc_id", text: str = "text", block_ids: int = 1 << 16) -> None:
     """Tokenize whole texts, end each with ``end_id`` and write them to ``path`` in order of id.
 
@@ -101,7 +123,7 @@ def write_ids(docs: DataFrame, path: str, spec: str, end_id: int, doc_id: str =
     width = max(1, int(max(Tokenizer.from_str(spec).get_vocab_size() - 1, end_id)).bit_length())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, part = WordwiseTokenizer(spec), TaskContext.get().partitionId()
+        coder, part = tokenizer_of(spec), TaskContext.get().partitionId()
         end = np.array([end_id], np.uint32).tobytes()
         block = at = 0
         held: list[tuple[int | None, bytes]] = []
