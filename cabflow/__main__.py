@@ -10,6 +10,7 @@ import argparse
 import sys
 
 from cabflow import jobs
+from cabflow.sources.landing import LandingFailed, LandingResult
 
 
 def _job_names() -> list[str]:
@@ -47,6 +48,12 @@ def main(argv: list[str] | None = None) -> int:
         df.write.mode("overwrite").parquet(args.out)
     else:
         df.show(args.rows, truncate=False)
+    if args.job == "land_new_files":
+        try:
+            LandingResult(df, "").raise_if_failed()
+        except LandingFailed as failure:
+            print(failure, file=sys.stderr)
+            return 1
     return 0
 
 

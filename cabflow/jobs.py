@@ -306,23 +306,27 @@ def write_partitioned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_processed(spark, root)
 
 
-def _publish_and_register(spark: SparkSession, data_dir: str, prefix: str = "processed_trips") -> tuple[str, str]:
+def _published_table(spark: SparkSession, data_dir: str) -> str:
     """Write the processed layer to a fresh folder and register it under a fresh name."""
-    root = fresh_dir(spark, prefix)
+    root = fresh_dir(spark, "processed_trips")
     write_partitioned(_processed(raw_trips(spark, data_dir)), root)
-    name = f"{prefix}_{posixpath.basename(root).rsplit('-', 1)[-1]}"
+    name = f"processed_trips_{posixpath.basename(root).rsplit('-', 1)[-1]}"
     CT.register_table(spark, name, root)
     CT.sync_partitions(spark, name)
-    return name, root
+    return name
 
 
-def _published_table(spark: SparkSession, data_dir: str, prefix: str = "processed_trips") -> str:
-    return _publish_and_register(spark, data_dir, prefix)[0]
+def register_trip_table(spark: SparkSession, data_dir: str, name: str = "processed_trips") -> DataFrame:
+    """Publish the processed layer as the external partitioned table ``name``; list its partitions.
 
-
-def register_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the processed layer as an external partitioned table; list its partitions."""
-    return CT.list_partitions(spark, _published_table(spark, data_dir))
+    A table that exists is pointed at the new files; the old ones stay where they are.
+    """
+    root = fresh_dir(spark, "processed_trips")
+    write_partitioned(_processed(raw_trips(spark, data_dir)), root)
+    CT.point_table(spark, name, root)
+    CT.register_table(spark, name, root)
+    CT.sync_partitions(spark, name)
+    return CT.list_partitions(spark, name)
 
 
 def list_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,13 +334,6 @@ def list_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return CT.list_partitions(spark, _published_table(spark, data_dir))
 
 
-def recover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync the processed table's partitions with disk; per spec: add, drop or keep."""
-    name, root = _publish_and_register(spark, data_dir)
-    before = _read(spark, data_dir, "catalog_partitions").where(F.col("table_name") == "processed_trips")
-    return CT.recover_partitions(spark, name, root, before)
-
-
 def scan_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed trips of pickup year 2025, read through the partition columns."""
     return CT.scan_period(spark, _published_table(spark, data_dir), 2025)

@@ -9,6 +9,7 @@ exception in any step stops the run there.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -38,6 +39,7 @@ def run_lake(
     content: DataFrame,
     raw_root: str,
     processed_root: str,
+    reports_root: str,
     table: str = "processed_trips",
     year: int = 2025,
     rules: str | RulePreset = AS_CODED,
@@ -49,15 +51,20 @@ def run_lake(
 
     ``fetches`` is the fetch log, ``present`` the names already in the raw
     layer, ``content`` the offered files' rows.  Files with no successful
-    fetch are recorded as failed; with ``fail_on_missing_files`` the run stops
-    after landing instead of publishing without them.
+    fetch are recorded as failed and the run goes on without them; with
+    ``fail_on_missing_files`` it ends, after the reports, with an error that
+    names them.  Each report is written to its own folder in ``reports_root``.
     """
     landing = land_new_files(fetches, present, content, raw_root, year)
-    if fail_on_missing_files:
-        landing.raise_if_failed()
     raw = scan_raw_trips(spark, raw_root)
     published = publish_processed(raw, processed_root, rules, report=report)
     register_table(spark, table, processed_root)
     sync_partitions(spark, table)
-    reports = analytical_reports(spark.table(table), year)
+    reports = {}
+    for name, rows in analytical_reports(spark.table(table), year).items():
+        path = posixpath.join(reports_root, name)
+        rows.write.mode("overwrite").parquet(path)
+        reports[name] = spark.read.schema(rows.schema).parquet(path)
+    if fail_on_missing_files:
+        landing.raise_if_failed()
     return LakeRun(landing, published, table, list_partitions(spark, table), reports)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from cabflow.schema import PARTITION_COLUMNS, PICKUP_MONTH, PICKUP_YEAR
 from cabflow.sources.dataset import PROCESSED_SCHEMA
+from cabflow.sources.layout import is_under
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
@@ -30,6 +31,33 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _details(spark: SparkSession, name: str) -> dict[str, str] | None:
+    """What the catalog says of the table ``name``, or None if there is no such table."""
+    if not spark.catalog.tableExists(_check_name(name)):
+        return None
+    return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+
+
+def _quoted(path: str) -> str:
+    return "'" + path.replace("'", "\\'") + "'"
+
+
+def point_table(spark: SparkSession, name: str, location: str) -> None:
+    """Let the external table ``name``, if it exists, name the files under ``location`` instead.
+
+    Only the catalog changes; partitions are found again by :func:`sync_partitions`.
+    """
+    known = _details(spark, name)
+    if known is None:
+        return
+    if known["Type"] != "EXTERNAL":
+        raise ValueError(f"table {name} owns its files and can't be pointed elsewhere")
+    for row in list_partitions(spark, name).collect():
+        values = ", ".join(f"`{k}`={_quoted(v)}" for k, v in _parse_spec(row["partition"]).items())
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({values})")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+
+
 def register_table(
     spark: SparkSession,
     name: str,
@@ -37,12 +65,18 @@ def register_table(
     schema: T.StructType = PROCESSED_SCHEMA,
     partition_by: list[str] | None = None,
 ) -> None:
-    """Create the external Parquet table ``name`` over ``location`` if it is absent."""
+    """Create the external Parquet table ``name`` over ``location`` if it is absent.
+
+    A table of that name over another folder is an error: it would go on
+    showing the old data.
+    """
+    known = _details(spark, name)
+    if known is not None and not (is_under(known["Location"], location) and is_under(location, known["Location"])):
+        raise ValueError(f"table {name} exists over {known['Location']}, not over {location}")
     by = partition_by or list(PARTITION_COLUMNS)
-    loc = location.replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_check_name(name)} ({_ddl(schema)}) USING parquet "
-        f"PARTITIONED BY ({', '.join(f'`{c}`' for c in by)}) LOCATION '{loc}'"
+        f"PARTITIONED BY ({', '.join(f'`{c}`' for c in by)}) LOCATION {_quoted(location)}"
     )
 
 

@@ -3,7 +3,8 @@
 Listing a lake with thousands of files and opening each footer on the driver
 is a serial loop.  Instead the file paths become a DataFrame, and a
 ``mapInPandas`` task opens only the footers of its share of the files with
-pyarrow.  No row data is read.
+pyarrow.  No row data is read.  A store that pyarrow can't open stops the job;
+it says nothing about the files.
 """
 
 from __future__ import annotations
@@ -36,8 +37,16 @@ def list_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
     )
 
 
-def _local_path(p: str) -> str:
-    return p[len("file:") :] if p.startswith("file:") else p
+def open_file(path: str):
+    """The file behind one of Spark's paths, opened for reading in its own store."""
+    from pyarrow import fs
+
+    scheme, colon, rest = path.partition(":")
+    if not colon or scheme == "file":
+        return fs.LocalFileSystem().open_input_file("/" + (rest if colon else path).lstrip("/"))
+    # Hadoop's names of the S3 client stand for the same store.
+    store, inner = fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}")
+    return store.open_input_file(inner)
 
 
 def _arrow_type_name(t) -> str:
@@ -91,8 +100,9 @@ def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for p in batch["path"]:
+            source = open_file(p)  # outside the try: a failing store is no fault of the file
             try:
-                meta = pq.ParquetFile(_local_path(p)).metadata
+                meta = pq.ParquetFile(source).metadata
                 schema = meta.schema.to_arrow_schema()
                 codec = None
                 if meta.num_row_groups > 0 and meta.num_columns > 0:
@@ -104,6 +114,8 @@ def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     out.append((p, None, None, None, codec, meta.num_row_groups, meta.num_rows, None))
             except Exception as exc:  # an unreadable file is reported, not fatal
                 out.append((p, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
+            finally:
+                source.close()
         yield pd.DataFrame(out, columns=[f.name for f in FOOTER_SCHEMA.fields])
 
 

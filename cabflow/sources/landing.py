@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +35,7 @@ class LandingResult:
         return [r.file_name for r in self.statuses.where(F.col("status") == "failed").select("file_name").collect()]
 
     def raise_if_failed(self) -> None:
+        """End with :class:`LandingFailed`, which names the files, if any did not land."""
         failed = self.failed_files()
         if failed:
             raise LandingFailed(f"{len(failed)} source file(s) could not be landed: {', '.join(sorted(failed))}")
@@ -43,7 +45,10 @@ def landed_names(spark: SparkSession, raw_root: str) -> DataFrame:
     """Names of files already landed under ``raw_root`` (one per directory)."""
     try:
         df = spark.read.schema(T.StructType([T.StructField(SOURCE_FILE, T.StringType())])).parquet(raw_root)
-    except Exception:  # an absent raw layer holds no files
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # an absent raw layer holds no files
         return spark.createDataFrame([], "file_name string")
     return df.select(F.col(SOURCE_FILE).alias("file_name")).distinct()
 
@@ -86,8 +91,7 @@ def land_new_files(
     # once the new files appear there.
     plan = spark.createDataFrame(plan_landing(fetches, known, year).collect(), "file_name string, status string")
     to_land = plan.where(F.col("status") == "landed").select(F.col("file_name").alias(SOURCE_FILE))
-    # One row per file to land: bounded by the offered file count, not by rows.
-    rows = content.join(F.broadcast(to_land), SOURCE_FILE, "left_semi")
+    rows = content.join(to_land, SOURCE_FILE, "left_semi")
     if ROW_ORDER in content.columns:
         # Keep each file's rows in table order inside its landed files; the
         # writer's required order (by source_file) is then already met.
@@ -100,8 +104,11 @@ def land_new_files(
         .partitionBy(SOURCE_FILE)
         .parquet(raw_root)
     )
+    # Only the directories of the files just landed are counted.
+    names = [r[SOURCE_FILE] for r in to_land.collect()]
     counts = (
         landed_layer(spark, raw_root)
+        .where(F.col(SOURCE_FILE).isin(names))
         .groupBy(F.col(SOURCE_FILE).alias("file_name"))
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +14,9 @@ from cabflow.sources.footers import footers, list_files
 
 log = logging.getLogger(__name__)
 
+#: Conditions with which Spark refuses to merge the schemas of files.
+UNMERGEABLE = ["CANNOT_MERGE_SCHEMAS", "FAILED_READ_FILE.CANNOT_READ_FILE_FOOTER"]
+
 
 class SchemaMismatchError(ValueError):
     """Raised when an input file's column types differ from the declared schema."""
@@ -75,6 +79,24 @@ def schema_mismatches(spark: SparkSession, path: str, schema: T.StructType = RAW
     return bad_type.unionByName(unreadable)
 
 
+def stored_as_declared(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA) -> bool:
+    """Whether every file under ``path`` stores the declared columns it has with their declared types.
+
+    Spark's own reader merges the files' schemas in one distributed job, so
+    this works on any store that Spark reads.  Files that don't agree with
+    each other, or that aren't Parquet, can't be merged.
+    """
+    reader = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    try:
+        stored = reader.parquet(path).schema
+    except Py4JJavaError as error:
+        if not any(condition in str(error) for condition in UNMERGEABLE):
+            raise
+        return False
+    declared = declared_types(schema)
+    return all(declared.get(f.name, f.dataType.simpleString()) == f.dataType.simpleString() for f in stored.fields)
+
+
 def scan_raw_trips(
     spark: SparkSession,
     path: str,
@@ -85,16 +107,15 @@ def scan_raw_trips(
 ) -> DataFrame:
     """Read every raw trip file under ``path`` as one table under the declared schema.
 
-    Each file's footer is checked first; any column of another type raises
+    Every file's schema is checked first; any column of another type raises
     :class:`SchemaMismatchError` naming the files instead of being cast.  Rows
     keep their values (NaN stays NaN, text is not trimmed).  ``source_file``
     comes from the data when stored, else from the file name.  The result
     carries the hidden table-order column; :func:`drop_row_order` removes it.
     """
-    if validate:
+    if validate and not stored_as_declared(spark, path, schema):
         bad = [r.asDict() for r in schema_mismatches(spark, path, schema).collect()]
-        if bad:
-            raise SchemaMismatchError(bad)
+        raise SchemaMismatchError(bad)
     stored = spark.read.parquet(path)
     if SOURCE_FILE in stored.columns:
         # Stored in the files, or as source_file=<name> directories of a landed layer.

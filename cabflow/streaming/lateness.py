@@ -1,7 +1,9 @@
 """Hourly pickup counts with a lateness limit; late rows are counted aside.
 
 The stream's event-time watermark is the latest pickup seen in earlier
-micro-batches minus ``delay``.  A row whose pickup falls before the watermark
+micro-batches minus ``delay``.  Only pickups in the month that their source
+file covers count for it, since one stray date far in the future would make
+everything after it late.  A row whose pickup falls before the watermark
 when it arrives is late: it is not added to its hour's pickups but to that
 hour's ``late_dropped`` count, so what the limit discards stays visible.
 Counts and the watermark are kept in batch-versioned tables, so a replayed
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabflow.schema import PICKUP
+from cabflow.schema import PICKUP, SOURCE_FILE
 from cabflow.streaming import tables
 
 LATE_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, pickups bigint, late_dropped bigint"
@@ -38,7 +40,9 @@ def late_batch(batch: DataFrame, batch_id: int, root: str, delay: dt.timedelta)
         F.count_if(late).cast("bigint").alias("late_dropped"),
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "pickups", "late_dropped")
     tables.accumulate(inc, counts, ["window_start", "window_end"], ["pickups", "late_dropped"], batch_id)
-    batch_high = rows.agg(F.max(PICKUP).alias("m")).first()["m"]
+    period = F.regexp_extract(SOURCE_FILE, r"_(\d{4}-\d{2})_", 1)
+    own = rows.where(F.date_format(PICKUP, "yyyy-MM") == period)
+    batch_high = own.agg(F.max(PICKUP).alias("m")).first()["m"]
     new_high = max([x for x in (high, batch_high) if x is not None], default=None)
     spark.createDataFrame([(new_high,)], "max_pickup timestamp_ntz").write.mode("overwrite").parquet(
         posixpath.join(marks, f"version={batch_id}")

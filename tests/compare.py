@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 import os
 
@@ -13,13 +14,9 @@ TABLES = ["trip_records", "legacy_trip_records", "source_files", "raw_listing",
 
 
 def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    """The result for calculations with pandas, which takes NULL and NaN alike."""
+    names, rows = duckdb_rows(data_dir, sql)
+    return pd.DataFrame(rows, columns=names)
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -38,6 +35,8 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if v is None:
         return ("null",)
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
@@ -84,9 +83,10 @@ def spark_frame(df) -> pd.DataFrame:
 
 def assert_same(spark_df, data_dir: str, sql: str, float_tol: float = 1e-6) -> None:
     got = spark_frame(spark_df)
-    want = duckdb_frame(data_dir, sql)
+    names, rows = duckdb_rows(data_dir, sql)
+    want = pd.DataFrame(rows, columns=names, dtype=object)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    a, b = rows_of(got, list(got.columns)), rows_of(want.astype(object).where(want.notna(), None), list(want.columns))
+    a, b = rows_of(got, list(got.columns)), rows_of(want, names)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
     mismatches = [(x, y) for x, y in zip(a, b) if x != y]
     assert not mismatches, f"{len(mismatches)} rows differ, first: {mismatches[:3]}"

@@ -1,6 +1,7 @@
 """Writes, landing, codecs and the catalog on folders the tests create."""
 
 import contextlib
+import datetime as dt
 import io
 import os
 import posixpath
@@ -9,13 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabflow import jobs
+from cabflow.__main__ import main
 from cabflow.plans.processed import raw_to_processed
 from cabflow.sources import catalog as CT
 from cabflow.sources import landing as LD
 from cabflow.sources.dataset import read_processed, write_partitioned
-from cabflow.sources.footers import file_listing
+from cabflow.sources.footers import file_listing, open_file
 from cabflow.sources.layout import OverlapError
 from cabflow.sources.trips import SchemaMismatchError, scan_raw_trips
+from cabflow.streaming.lateness import late_batch, read_late_counts
 
 
 @pytest.fixture(scope="module")
@@ -195,3 +198,35 @@ def test_quarantine_refuses_to_overwrite_its_input(spark, small, scratch_dir):
         with pytest.raises(OverlapError):
             publish_with_quarantine(raw, kept, rejected)
     assert spark.read.parquet(folder).count() == n
+
+
+def test_publishing_again_points_the_table_at_the_new_files(spark, small):
+    for _ in range(2):
+        listed = jobs.register_trip_table(spark, small, "published_twice")
+        assert listed.count() > 0
+        assert spark.table("published_twice").count() == jobs.processed_trips(spark, small).count()
+    with pytest.raises(ValueError, match="exists over"):
+        CT.register_table(spark, "published_twice", "/elsewhere")
+
+
+def test_a_store_that_cannot_be_opened_is_an_error():
+    with pytest.raises(Exception, match="nosuchstore"):
+        open_file("nosuchstore://lake/trips.parquet")
+
+
+def test_command_line_fails_when_a_file_did_not_land(spark, small, monkeypatch, capsys):
+    monkeypatch.setattr("cabflow.session.build_session", lambda master: spark)
+    failed = [r.file_name for r in jobs.land_new_files(spark, small).where("status = 'failed'").collect()]
+    assert main(["land_new_files", "--data-dir", small]) == (1 if failed else 0)
+    assert all(name in capsys.readouterr().err for name in failed)
+
+
+def test_a_stray_future_pickup_does_not_make_later_trips_late(spark, scratch_dir):
+    def batch(*pickups):
+        rows = [(dt.datetime.fromisoformat(p), "trips_2025-01_x.parquet") for p in pickups]
+        return spark.createDataFrame(rows, "tpep_pickup_datetime timestamp_ntz, source_file string")
+
+    late_batch(batch("2025-01-05T10:00", "2038-01-01T00:00"), 0, scratch_dir, dt.timedelta(hours=1))
+    late_batch(batch("2025-01-05T11:00", "2025-01-05T08:30"), 1, scratch_dir, dt.timedelta(hours=1))
+    got = {r.window_start.isoformat()[:13]: (r.pickups, r.late_dropped) for r in read_late_counts(spark, scratch_dir).collect()}
+    assert got == {"2025-01-05T10": (1, 0), "2038-01-01T00": (1, 0), "2025-01-05T11": (1, 0), "2025-01-05T08": (0, 1)}
