@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.rules import AS_CODED, AS_DOCUMENTED
 from cabflow.operators import clean as C
+from cabflow.operators import fleet as FT
 from cabflow.operators import graph as GR
 from cabflow.operators import models as MD
 from cabflow.operators import profile as P
 from cabflow.operators import reports as R
 from cabflow.operators import stats as ST
 from cabflow.operators.enrich import enrich
+from cabflow.plans import closing
 from cabflow.plans.processed import multi_year_processed as _multi_year
 from cabflow.plans.processed import publish_processed, publish_with_quarantine
 from cabflow.plans.processed import raw_to_processed as _processed
@@ -524,3 +526,37 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides, revenue, mean tip and ride share per payment type and pickup month."""
     return R.payment_mix_by_month(processed_trips(spark, data_dir, ["payment_type", "total_amount", "tip_amount"]))
+
+
+# ---------------------------------------------------------------- demand and fleet
+
+
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the most trips under way at once and when that was first reached, to size the fleet."""
+    return FT.peak_trips_under_way(processed_trips(spark, data_dir, []))
+
+
+def zone_taxi_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours at which each zone gains or loses taxis."""
+    return FT.zone_taxi_balance(processed_trips(spark, data_dir, []))
+
+
+def zone_demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of 2025 on which a zone's pickups were far from its usual level."""
+    return FT.zone_demand_anomalies(processed_trips(spark, data_dir, []), 2025)
+
+
+def year_over_year_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides and revenue of each month of 2025 against the same month of 2024."""
+    current = read_trip_table(spark, table(data_dir, "trip_records"), part=0)
+    legacy = read_trip_table(spark, table(data_dir, "legacy_trip_records"), part=1)
+    return FT.year_over_year_revenue(_processed(merge_legacy(current, legacy), columns=["total_amount"]), 2025)
+
+
+def close_complete_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the trips of the months of 2025 whose files have all arrived; list every month's state."""
+    root = fresh_dir(spark, "processed")
+    write_partitioned(_processed(raw_trips(spark, data_dir)), root)
+    return closing.close_complete_months(
+        read_processed(spark, root), _read(spark, data_dir, "source_files"), fresh_dir(spark, "closed"), 2025
+    )
