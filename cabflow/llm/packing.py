@@ -54,7 +54,8 @@ class WordwiseTokenizer:
 
     The tokenizer never joins what a single space after a visible character
     parts, so texts are cut there and the parts' ids are remembered.  Texts
-    with other spacing go to the tokenizer as they are.
+    with other spacing, or with a token added to the vocabulary such as
+    ``<|endoftext|>``, go to the tokenizer as they are.
     """
 
     #: Words remembered at most, beyond it the memory starts anew, and texts taken at a time.
@@ -65,7 +66,7 @@ class WordwiseTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.after_space = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.after_space[i] = token.startswith("Ġ")  # the byte 0x20 in such vocabularies
@@ -93,7 +94,7 @@ class WordwiseTokenizer:
         known = self.words
         for k in range(0, len(texts), self.TEXTS):
             some = texts[k : k + self.TEXTS]
-            cut = [text.split(" ") for text in some]
+            cut = [[text] if any(token in text for token in self.added) else text.split(" ") for text in some]
             heads = self._ids([parts.pop(0) for parts in cut])
             new = set().union(*cut).difference(known)
             if len(known) + len(new) > self.MEMORY:

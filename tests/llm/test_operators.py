@@ -229,11 +229,15 @@ def test_token_files_hold_documents_in_order(spark, docs, scratch_dir):
 
 def test_words_are_tokenized_as_in_their_text():
     with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as f:
-        own = packing.WordwiseTokenizer(f.read())
+        spec = f.read()
+    library, own = Tokenizer.from_str(spec), packing.WordwiseTokenizer(spec)
     parts = ["a", "the", "'s", "1", " ", " ", "\n", "\t", "é", ",", "\x1c", " ", "don't"]
     texts = ["".join(RNG.choice(parts, n)) for n in RNG.integers(0, 12, 5000)]
+    # made-up texts that hold the vocabulary's end marker
+    texts += ["a <|endoftext|> b", *["".join(RNG.choice([*parts, "<|endoftext|>"], n)) for n in RNG.integers(0, 12, 2000)]]
     for text, ids in zip(texts, own.encode(texts)):
-        assert np.frombuffer(ids, np.uint32).tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert library.token_to_id("<|endoftext|>") in library.encode(texts[5000], add_special_tokens=False).ids
 
 
 def test_quality_measures_and_host_verdicts(spark, docs, none):
