@@ -2,12 +2,18 @@
 
 Fixed phrases are found as consecutive words, with their places.  Notices
 that differ in punctuation, line breaks or a few words are found by a
-set-similarity join with templates: a text block matches a template when it
-holds at least ``threshold`` of the template's distinct words.
+set-similarity join with templates: a text matches a template when some run
+of its words, half as long again as the template, holds at least
+``threshold`` of the template's distinct words.  Runs cross line breaks and
+blank lines.  Where one notice would match another licence's template too,
+the words that only one of the two has decide.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,26 +57,54 @@ def phrase_places(spaced: Column, phrase: str, n_words: Column) -> Column:
     return F.when(F.contains(spaced, F.lit(inside)), F.struct(n.cast("bigint").alias("n"), first.cast("bigint").alias("first"), last.cast("bigint").alias("last")))
 
 
-def template_words(spark, templates: list[tuple[str, str]]) -> DataFrame:
-    """One row per template: ``template``, ``label`` and its distinct ``words``."""
+def template_words(spark, templates: list[tuple[str, str]], threshold: float) -> DataFrame:
+    """One row per template: ``template``, ``label``, its distinct ``words``, and what a run of words must meet.
+
+    ``span`` is the length of a run.  ``own`` are words that a run must hold
+    and ``foreign`` words that it must not: those that tell the template from
+    another licence's, if that one's notice would match it.
+    """
     rows = spark.createDataFrame([(i, label, text) for i, (label, text) in enumerate(templates)], "template int, label string, text string")
-    return rows.select("template", "label", F.array_distinct(F.split(F.trim(spaced_words(F.col("text"))), " ")).alias("words"))
+    cut = rows.select("template", "label", F.split(F.trim(spaced_words(F.col("text"))), " ").alias("words")).collect()  # a fixed list
+    found = []
+    for t in cut:
+        mine, own, foreign = set(t.words), set(), set()
+        for other in cut:
+            if other.label != t.label and len(mine & set(other.words)) >= math.ceil(len(mine) * threshold):
+                own |= mine - set(other.words)
+                foreign |= set(other.words) - mine
+        found.append((t.template, t.label, sorted(mine), math.ceil(1.5 * len(t.words)), sorted(own), sorted(foreign)))
+    return spark.createDataFrame(found, "template int, label string, words array<string>, span int, own array<string>, foreign array<string>")
+
+
+def best_run(run: Column, wanted: Column, span: Column, own: Column, foreign: Column) -> Column:
+    """The most words of a template that ``span`` consecutive words of ``run`` hold, fewer at its ends."""
+    blank = F.array_repeat(F.lit(""), span)  # so that a notice at an end is also seen without its neighbour
+    padded = F.concat(blank, run, blank)
+
+    def held(start: Column) -> Column:
+        part = F.slice(padded, start, span)
+        fits = (F.size(F.array_except(own, part)) == 0) & ~F.arrays_overlap(foreign, part)
+        return F.when(fits, F.size(F.array_intersect(wanted, part))).otherwise(0)
+
+    return F.array_max(F.transform(F.sequence(F.lit(1), F.size(run) + span + 1), held))
 
 
 def matching_blocks(blocks: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of ``block`` and ``label`` with ``score``, the share of the template's words in the block.
+    """Pairs of ``block`` and ``label`` with ``score``, the largest share of the template's words in a run of the block.
 
-    ``blocks`` has ``block`` and ``words``: the block's distinct words that
-    occur in any template, which are all that this score depends on.  The
-    words are ordered by how many blocks hold them, rarest first.  To miss
+    ``blocks`` has ``block``, ``run``, its words in order, and ``words``: the
+    distinct ones that occur in any template.  A run can hold no more of a
+    template than its block, so pairs are first formed on ``words``.  These are ordered by how many blocks hold them, rarest first.  To miss
     the threshold's ``need`` words, a template can spare |T| - need of them,
     so a match must share one of its first |T| - need + 1 words; pairs are
     formed on those words only, and dropped if the block has too few words
     or the places of the shared word leave too few behind it in either.
     The templates are a fixed list, so the join side is small.
     """
+    bags = templates.select("template", "label", "words")
     counts = blocks.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    cut = templates.select("template", "label", F.explode("words").alias("word"), F.size("words").alias("size"))
+    cut = bags.select("template", "label", F.explode("words").alias("word"), F.size("words").alias("size"))
     cut = cut.join(counts, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     need = F.ceil(F.col("size") * threshold).cast("int")
     ranked = written(cut.withColumn("need", need).withColumn("at", F.row_number().over(Window.partitionBy("template").orderBy("n", "word")) - 1), "license-words")
@@ -79,14 +113,15 @@ def matching_blocks(blocks: DataFrame, templates: DataFrame, threshold: float) -
     by_rank = F.array(*[F.lit(w) for w in whole_order]) if whole_order else F.array().cast("array<string>")
     ordered = blocks.withColumn("words", F.array_intersect(by_rank, "words"))
     prefix = ranked.where("at <= size - need").select("template", "word", "size", "need", "at")
-    placed = ordered.select("block", "words", F.posexplode("words").alias("spot", "word"))
+    placed = ordered.select("block", "run", "words", F.posexplode("words").alias("spot", "word"))
     enough = F.size("words") >= F.col("need")
     room = 1 + F.least(F.col("size") - F.col("at") - 1, F.size("words") - F.col("spot") - 1) + F.least(F.col("at"), F.col("spot")) >= F.col("need")
-    pairs = placed.join(prefix, "word").where(enough & room).groupBy("block", "template").agg(F.first("words").alias("words"))
+    pairs = placed.join(prefix, "word").where(enough & room).groupBy("block", "template").agg(F.first("words").alias("words"), F.first("run").alias("run"))
     both = pairs.join(templates.withColumnRenamed("words", "wanted"), "template")
-    score = F.size(F.array_intersect("words", "wanted")) / F.size("wanted")
-    exact = F.size(F.array_intersect("words", "wanted")) >= F.ceil(F.size("wanted") * threshold)
-    return both.where(exact).select("block", "label", score.alias("score"))
+    least = F.ceil(F.size("wanted") * threshold)
+    near = both.where(F.size(F.array_intersect("words", "wanted")) >= least)
+    held = near.withColumn("held", best_run(*map(F.col, ("run", "wanted", "span", "own", "foreign"))))
+    return held.where(F.col("held") >= least).select("block", "label", (F.col("held") / F.size("wanted")).alias("score"))
 
 
 def scan(
@@ -95,28 +130,32 @@ def scan(
 ) -> DataFrame:
     """Each row with its phrase places, the labels found and the best template score.
 
-    Blocks are paragraphs: parts of the text between blank lines.  ``doc``
-    holds the carried columns (all by default).  A NULL text has no words; a
+    Blocks overlap by half, so that every run of words that a template asks
+    for lies whole in one; only texts that hold enough of a template's words
+    at all are cut into blocks.  ``doc`` holds the carried columns (all by default).  A NULL text has no words; a
     text without any finding has empty label strings, NULL positions and
     score 0; repeated rows are scanned each for itself.
     """
     spark = docs.sparkSession
-    wanted = template_words(spark, templates)
-    vocabulary = sorted({w for row in wanted.select("words").collect() for w in row[0]})  # of the fixed list
-    known = F.array(*[F.lit(w) for w in vocabulary])
+    wanted = template_words(spark, templates, threshold)
+    fixed = wanted.select("words", "span").collect()
+    known = F.array(*[F.lit(w) for w in sorted({w for t in fixed for w in t.words})]).cast("array<string>")
+    step = max([t.span for t in fixed], default=1)
     body = docs.select(F.struct(*[docs[c] for c in carry or docs.columns]).alias("doc"), whole(docs[text]).alias("text"))
     spaced = body.withColumn("spaced", spaced_words(F.col("text"))).withColumn("n_words", (_spaces(F.col("spaced")) - 1).cast("bigint"))
     places = F.array(*[phrase_places(F.col("spaced"), p, F.col("n_words")) for p in phrases])
     labels = F.array(*[F.when(F.contains("spaced", F.lit(f" {p} ")), F.lit(label)) for p, label in phrases.items()])
-    parts = F.transform(F.split("text", r"\n[\x20\x09\x0B-\x0D]*\n"), lambda p: F.array_intersect(F.split(spaced_words(p), " "), known))
-    one = F.array(F.array_intersect(F.split("spaced", " "), known))
-    found = spaced.select(
+    held = spaced.withColumn("held", F.array_intersect(F.split("spaced", " "), known))
+    enough = [F.size(F.array_intersect("held", F.array(*map(F.lit, t.words)))) >= math.ceil(len(t.words) * threshold) for t in fixed]
+    found = held.select(
         F.monotonically_increasing_id().alias("row"), "doc", "n_words", F.array_compact(places).alias("places"),
-        F.array_compact(labels).alias("base"), F.when(F.col("text").rlike(r"\n[\x20\x09\x0B-\x0D]*\n"), parts).otherwise(one).alias("blocks"),
+        F.array_compact(labels).alias("base"), F.when(reduce(Column.__or__, enough, F.lit(False)), F.split(F.trim("spaced"), " ")).alias("own_words"),
     )
     found = written(found, "license-words")
-    blocks = found.select("row", F.posexplode("blocks").alias("part", "words")).where(F.size("words") > 0)
-    matches = matching_blocks(blocks.select(F.struct("row", "part").alias("block"), "words"), wanted, threshold)
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("own_words") - step), F.lit(step))
+    runs = found.where("own_words IS NOT NULL").select("row", F.posexplode(F.transform(starts, lambda i: F.slice("own_words", i, 2 * step))).alias("part", "run"))
+    blocks = runs.select(F.struct("row", "part").alias("block"), "run", F.array_intersect("run", known).alias("words")).where(F.size("words") > 0)
+    matches = matching_blocks(blocks, wanted, threshold)
     best = matches.groupBy(F.col("block.row").alias("of")).agg(F.collect_set("label").alias("more"), F.max("score").alias("score"))
     total = F.aggregate("places", F.lit(0).cast("bigint"), lambda a, p: a + p["n"])
     every = F.array_union("base", F.coalesce("more", F.array().cast("array<string>")))

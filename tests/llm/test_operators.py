@@ -107,16 +107,27 @@ def test_license_phrases_and_notices(docs, none):
         own = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", lower(r.doc.text))
         at = sorted(i for p in licenses.PHRASES for i in range(len(own)) if own[i : i + len(p.split())] == p.split())
         assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(own), len(at), at[0] if at else None, at[-1] if at else None)
-        bag, best = set(own), 0.0
-        for _, text in licenses.TEMPLATES:  # these texts have no blank lines, so each is one block
-            wanted = set(re.findall("[a-z0-9]+", text.lower()))
-            share = len(wanted & bag) / len(wanted)
+        best = 0.0
+        for _, text in licenses.TEMPLATES:
+            notice = re.findall("[a-z0-9]+", text.lower())
+            wanted, span = set(notice), -(-3 * len(notice) // 2)
+            share = max(len(wanted.intersection(own[i : i + span])) for i in range(max(1, len(own) - span + 1))) / len(wanted)
             best = max(best, share if share >= 0.8 else 0.0)
         assert abs(r.score - best) < 1e-9
         assert (r.labels != "") == (bool(at) or best > 0)
     assert licenses.scan(none).count() == 0
 
 
+def test_notices_are_told_from_prose_and_from_each_other(spark):
+    notice = dict(licenses.TEMPLATES)
+    filler = [f"w{i}" for i in range(300)]
+    spread = " ".join(w for k, word in enumerate(notice["cc-by"].split()) for w in [word, *filler[9 * k : 9 * k + 9]])  # no licence, only its words
+    texts = {spread: "", notice["cc-by"]: "cc-by", notice["cc-by-sa"]: "cc-by-sa", f"{notice['cc-by']} {notice['cc-by-sa']}": "cc-by,cc-by-sa"}
+    texts |= {" ".join([*filler[:n], notice["bsd"].replace(" ", "\n\n"), *filler]): "bsd" for n in range(0, 120, 7)}
+    got = licenses.scan(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.doc.text: r.labels for r in got} == texts
+
+
 def test_repeated_passages_are_removed_to_the_byte(docs, none):
     seen, marks = {}, {d: np.zeros(len((t or "").encode()), bool) for d, t, _ in ROWS}
     for d, t, _ in ROWS:
