@@ -52,9 +52,9 @@ def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def digest_pieces(docs: DataFrame, *more: str) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of documents; ``more`` may name ``ids`` itself."""
+    """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of documents; ``more`` may name ``ids`` itself and columns of ``docs``."""
     model = pieces.read_model(vocabulary("piece_bpe_32k.model"))
-    encoded = docs.select("doc_id", pieces.encode(whole("text"), model).alias("ids"))
+    encoded = docs.select("doc_id", *[c for c in more if c != "ids"], pieces.encode(whole("text"), model).alias("ids"))
     return encoded.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

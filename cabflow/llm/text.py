@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.sources.layout import fresh_dir
@@ -51,5 +51,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_written_order(df: DataFrame, name: str = "position") -> DataFrame:
+    """Rows read from files that Spark wrote sorted, with their place in that order, from 0 on, as ``name``.
+
+    Spark reads large files first, so the order of the rows themselves is lost.
+    """
+    rows = df.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = rows.groupBy(F.col("_file").alias("_of")).agg(F.count("*").alias("n"))
+    # Names are numbered with five digits or, from 100,000 files on, with more.
+    ahead = Window.orderBy(F.length("_of"), "_of").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("_of", F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("_ahead"))  # one row per file
+    placed = rows.join(F.broadcast(offsets), F.col("_file") == F.col("_of"))
+    return placed.select(*[rows[c] for c in df.columns], (F.col("_ahead") + F.col("_row")).alias(name))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")

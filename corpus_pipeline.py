@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.llm import jobs, linededup, mixture, neardup, quality
-from cabflow.llm.text import read_table, written
+from cabflow.llm.text import in_written_order, read_table, written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Piece ids of each document with their digests."""
-    return jobs.digest_pieces(docs, "ids")
+    """Piece ids of each document with their digests, and ``position``, its place in the training order from 0 on."""
+    return jobs.digest_pieces(in_written_order(docs), "ids", "position")
 
 
 STAGES = [

@@ -93,6 +93,17 @@ def test_mix_meets_targets_and_repeats_at_most_thrice(docs, none):
     assert mixture.mixed(docs).columns == docs.columns
 
 
+def test_training_order_outlives_files_of_unequal_size(spark):
+    import corpus_pipeline
+    from cabflow.llm.text import written
+
+    mix = spark.createDataFrame([(i, f"{i} " * (i + 1)) for i in range(300)], "doc_id bigint, text string")
+    reread = written(mix.repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id"), "sorted-mix")
+    assert [r.doc_id for r in reread.collect()] != list(range(300))
+    got = corpus_pipeline.encode_pieces(spark, reread, "").select("position", "doc_id").collect()
+    assert sorted(map(tuple, got)) == [(i, i) for i in range(300)]
+
+
 def test_schedule_inverse(spark):
     from pyspark.sql import functions as F
 
