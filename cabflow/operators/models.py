@@ -48,22 +48,23 @@ def _finite(*cols: str) -> Column:
     return cond
 
 
-#: Largest distance in miles and duration in minutes of a trip that the models describe.
+#: Largest distance in miles and duration in minutes of a trip that the models are fitted on.
 MAX_MILES, MAX_MINUTES = 100.0, 300.0
 
 
-def _plausible(df: DataFrame, max_miles: float, max_minutes: float) -> tuple[DataFrame, Column]:
-    """Trips with finite features inside the given ranges, and the number of the others.
+def _usable(df: DataFrame, max_miles: float, max_minutes: float) -> tuple[DataFrame, Column]:
+    """Trips with finite features, and the number of the others, ``left_out`` in each result.
 
-    One trip of 300,000 miles would set the scale of all distances, so such
-    trips are counted apart, as ``left_out`` in each result.
+    ``typical`` marks the trips inside the given ranges.  Models are fitted on
+    these only, as one trip of 300,000 miles would set the scale of all
+    distances; every usable trip is scored.
     """
-    fits = (
-        _finite("trip_distance", DURATION, "fare_amount")
-        & (F.col("trip_distance") > 0) & (F.col("trip_distance") <= max_miles)
+    finite = _finite("trip_distance", DURATION, "fare_amount")
+    typical = (
+        (F.col("trip_distance") > 0) & (F.col("trip_distance") <= max_miles)
         & (F.col(DURATION) > 0) & (F.col(DURATION) <= max_minutes)
     )
-    return df.where(fits), F.lit(df.where(~fits).count())
+    return df.where(finite).withColumn("typical", typical), F.lit(df.where(~finite).count())
 
 
 def holdout_flag(test_share: float = 0.2, seed: int = 7, key: list[str] | None = None) -> Column:
@@ -80,15 +81,16 @@ def trip_clusters(
     """Segment trips by pickup hour, distance, duration and fare with k-means.
 
     Features are standardised so that no unit dominates.  One row per
-    cluster: size, the centroid in original units (the members' means), and
-    the members' mean squared distance to it in standardised units.
+    cluster: size, the centroid in original units (the means of its typical
+    members), and the mean squared distance to it in standardised units, of
+    the ``typical_trips`` and, as ``mean_sq_distance_all``, of all members.
     """
-    usable, left_out = _plausible(processed, max_miles, max_minutes)
+    usable, left_out = _usable(processed, max_miles, max_minutes)
     data = usable.withColumn("pickup_hour", pickup_hour().cast("double"))
     assembler = VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster")
-    model = Pipeline(stages=[assembler, scaler, km]).fit(data)
+    model = Pipeline(stages=[assembler, scaler, km]).fit(data.where("typical"))
     scored = model.transform(data)
     centers = model.stages[-1].clusterCenters()
     sq = None
@@ -103,8 +105,10 @@ def trip_clusters(
         .groupBy("cluster")
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            *[F.avg(c).alias(f"mean_{c}") for c in CLUSTER_FEATURES],
-            F.avg(sq).alias("mean_sq_distance"),
+            F.count_if("typical").alias("typical_trips"),
+            *[F.avg(F.when(F.col("typical"), F.col(c))).alias(f"mean_{c}") for c in CLUSTER_FEATURES],
+            F.avg(F.when(F.col("typical"), sq)).alias("mean_sq_distance"),
+            F.avg(sq).alias("mean_sq_distance_all"),
         )
         .withColumn("left_out", left_out)
         .orderBy("cluster")
@@ -117,11 +121,12 @@ def trip_duration_model(
 ) -> DataFrame:
     """Predict trip duration from pickup zone, drop-off zone, hour and distance.
 
-    A random forest is trained on the training rows; the result lists, for
-    the train and the held-out test rows, the count, RMSE and MAE in minutes,
-    and the RMSE of always predicting the training mean (the baseline).
+    A random forest is trained on the typical training rows; the result lists,
+    for the train and the held-out test rows, the count, RMSE and MAE in
+    minutes, and the RMSE of always predicting the training mean (the
+    baseline).  The columns ``typical_*`` are the same for typical trips only.
     """
-    usable, left_out = _plausible(processed, max_miles, max_minutes)
+    usable, left_out = _usable(processed, max_miles, max_minutes)
     data = (
         usable
         .where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
@@ -133,18 +138,19 @@ def trip_duration_model(
     )
     rf = RandomForestRegressor(labelCol=DURATION, featuresCol="features", numTrees=30, maxDepth=8, maxBins=300,
                                seed=seed)
-    train = data.where(F.col("split") == "train")
+    train = data.where((F.col("split") == "train") & F.col("typical"))
     model = Pipeline(stages=[feats, rf]).fit(train)
     mean_train = train.agg(F.avg(DURATION)).first()[0]
     pred = model.transform(data)
     err = F.col("prediction") - F.col(DURATION)
     base = F.lit(mean_train) - F.col(DURATION)
-    return pred.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sqrt(F.avg(err * err)).alias("rmse"),
-        F.avg(F.abs(err)).alias("mae"),
-        F.sqrt(F.avg(base * base)).alias("baseline_rmse"),
-    ).withColumn("left_out", left_out)
+
+    def errors(prefix: str, among: Column) -> list[Column]:
+        e, b = F.when(among, err), F.when(among, base)
+        figures = {"n": F.count(e), "rmse": F.sqrt(F.avg(e * e)), "mae": F.avg(F.abs(e)), "baseline_rmse": F.sqrt(F.avg(b * b))}
+        return [value.alias(prefix + name) for name, value in figures.items()]
+
+    return pred.groupBy("split").agg(*errors("", F.lit(True)), *errors("typical_", F.col("typical"))).withColumn("left_out", left_out)
 
 
 CARD = 1
@@ -157,11 +163,11 @@ def tip_presence_classifier(
     """Whether a card trip gets a tip, from zone, hour, distance, fare and passengers.
 
     Label: ``tip_amount > 0``.  Zones and hours are one-hot encoded and a
-    logistic regression is fitted on the training rows.  Per split: rows,
+    logistic regression is fitted on the typical training rows.  Per split: rows,
     share of tipped trips, area under the ROC curve, accuracy at 0.5, and the
     accuracy of always predicting the majority class of the training rows.
     """
-    usable, left_out = _plausible(processed, max_miles, max_minutes)
+    usable, left_out = _usable(processed, max_miles, max_minutes)
     data = (
         usable
         .where((F.col("payment_type") == CARD) & F.col("tip_amount").isNotNull() & ~F.isnan("tip_amount"))
@@ -177,7 +183,7 @@ def tip_presence_classifier(
     )
     scale = StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True)
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01)
-    train = data.where(F.col("split") == "train")
+    train = data.where((F.col("split") == "train") & F.col("typical"))
     model = _reloaded(Pipeline(stages=[enc, feats, scale, lr]).fit(train), processed.sparkSession, "tip-presence")
     majority = 1.0 if train.agg(F.avg("label")).first()[0] >= 0.5 else 0.0
     pred = model.transform(data)

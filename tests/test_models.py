@@ -22,27 +22,29 @@ def processed(data_dir):
     return names, rows
 
 
-def _plausible(names, rows):
+def _usable(names, rows):
+    """Rows with finite features, and whether each is typical enough to fit a model on."""
     i = {n: names.index(n) for n in names}
-    out = []
+    out, typical = [], []
     for r in rows:
         d, m, f = r[i["trip_distance"]], r[i["trip_duration_minutes"]], r[i["fare_amount"]]
         if None in (d, m, f) or any(x != x or abs(x) == float("inf") for x in (d, m, f)):
             continue
-        if 0 < d <= 100 and 0 < m <= 300:
-            out.append(r)
-    return out, i
+        out.append(r)
+        typical.append(0 < d <= 100 and 0 < m <= 300)
+    return out, np.array(typical), i
 
 
 def test_clusters_are_a_fixed_point(spark, data_dir, processed):
     names, rows = processed
-    rows, i = _plausible(names, rows)
+    rows, typical, i = _usable(names, rows)
     x = np.array([[r[i["tpep_pickup_datetime"]].hour, r[i["trip_distance"]], r[i["trip_duration_minutes"]],
                    r[i["fare_amount"]]] for r in rows], dtype=float)
     got = jobs.trip_clusters(spark, data_dir).collect()
-    assert len(got) == 8 and sum(r.trips for r in got) == len(x)
+    assert not typical.all()
+    assert len(got) == 8 and sum(r.trips for r in got) == len(x) and sum(r.typical_trips for r in got) == typical.sum()
     assert {r.left_out for r in got} == {len(processed[1]) - len(x)}
-    mu, sd = x.mean(axis=0), x.std(axis=0, ddof=1)
+    mu, sd = x[typical].mean(axis=0), x[typical].std(axis=0, ddof=1)
     z = (x - mu) / sd
     centers = np.array([[r.mean_pickup_hour, r.mean_trip_distance, r.mean_trip_duration_minutes, r.mean_fare_amount]
                         for r in got])
@@ -53,9 +55,13 @@ def test_clusters_are_a_fixed_point(spark, data_dir, processed):
     assert np.abs(sizes - reported).sum() <= 0.01 * len(x)
 
 
-def test_duration_model_beats_the_mean_on_held_out_trips(spark, data_dir):
+def test_duration_model_beats_the_mean_on_held_out_trips(spark, data_dir, processed):
     got = {r.split: r for r in jobs.trip_duration_model(spark, data_dir).collect()}
     assert set(got) == {"train", "test"}
+    names, rows = processed
+    rows, _, i = _usable(names, rows)
+    zoned = [r for r in rows if r[i["PULocationID"]] is not None and r[i["DOLocationID"]] is not None]
+    assert got["train"].n + got["test"].n == len(zoned)
     assert got["test"].n > 0.1 * (got["train"].n + got["test"].n)
     assert got["test"].rmse < 0.8 * got["test"].baseline_rmse
 
@@ -63,7 +69,7 @@ def test_duration_model_beats_the_mean_on_held_out_trips(spark, data_dir):
 def test_tip_classifier_is_no_worse_than_majority_on_held_out_trips(spark, data_dir, processed):
     got = {r.split: r for r in jobs.tip_presence_classifier(spark, data_dir).collect()}
     names, rows = processed
-    rows, i = _plausible(names, rows)
+    rows, _, i = _usable(names, rows)
     cards = [r for r in rows if r[i["payment_type"]] == 1 and r[i["tip_amount"]] is not None
              and r[i["PULocationID"]] is not None and r[i["passenger_count"]] is not None]
     assert got["train"].n + got["test"].n == len(cards)
