@@ -3,8 +3,10 @@
 What is known of all lines lies in sorted runs, as in a log-structured merge
 tree: each batch of documents adds a run of its line keys with the number of
 documents and the largest document id that hold each, and when a level has
-``fanout`` runs they are merged into one run of the next level.  A batch
-finds its surviving lines by a merge anti-join with the runs.
+``fanout`` runs they are merged into one run of the next level.  One
+anti-join with the runs, after the last batch, finds the surviving lines of
+all: only then is it known how many documents hold a line and which of them
+has the largest id.
 """
 
 from __future__ import annotations
