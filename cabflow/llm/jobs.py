@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import chat, covertree, licenses, linededup, mixture, neardup, packing, pieces, quality, suffixes
-from cabflow.llm.text import read_table, whole
+from cabflow.llm import chat, covertree, filteraudit, licenses, linededup, merkle, mixture, neardup, packing, pieces, quality, scorer, suffixes
+from cabflow.llm.text import ascii_lower, read_table, whole
 from cabflow.sources.layout import fresh_dir
 
 
@@ -85,3 +85,27 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vectors with the highest inner products for every hundredth vector."""
     return covertree.top_products(read_table(spark, data_dir, "embeddings"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document filter removes from every source, in every order of the filters."""
+    return filteraudit.audit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in a hash tree over all of them, checked after the texts of about a third were lower-cased.
+
+    The changed texts stand for tampering: a document whose text held a
+    capital no longer leads to the root.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    before = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, merkle.row_digest([*before, ascii_lower(F.col("text"))]))
+    leaves = docs.select(F.col("lang").alias("tree"), F.col("doc_id").alias("key"), merkle.row_digest([*before, F.col("text")]).alias("leaf"), changed.alias("claimed"))
+    return merkle.prove(leaves).withColumnRenamed("key", "doc_id")
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is a good one, learned from two thirds of the labelled ones."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return scorer.score(docs, labels, held_out=F.crc32(docs["doc_id"].cast("string")) % 3 == 1)
