@@ -33,6 +33,21 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder; the folder it goes to is made if absent."""
+    fs, p = _fs(spark, source)
+    _, to = _fs(spark, destination)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(p, to):
+        raise OSError(f"could not move {source!r} to {destination!r}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself, with all it holds."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def batch_numbers(spark: SparkSession, root: str, checkpoint: str, folder: str, prefix: str, suffix: str = "") -> Callable[[int], int]:
     """Maps a query's batch ids to numbers that no other query uses in ``root``.
 
