@@ -1,30 +1,35 @@
 """Clean, deduplicate and enrich raw trips as they stream in.
 
-Each micro-batch is filtered, reduced to the first row per trip key in table
-order, and checked against every trip already written: a key seen in an
-earlier batch is dropped, with no time limit.  The processed layer itself is
-the memory of seen keys, and because a trip key contains its pickup time,
-only the partitions of the months the batch touches are read for that
-check.  A batch writes its rows under ``stream_batch=<id>`` inside its
-year/month partitions with dynamic overwrite and then records a commit
-marker, so a replay after a stop skips the batch, keeps its files if they
-were committed whole before the stop, or rewrites the same rows otherwise.
+The first valid row of each trip key stays, in order of arrival: by the time
+of its file, then by its place in it.  Spark's state store remembers the keys,
+with no time limit, as part of the query's checkpoint, so a batch reads
+nothing but its own files.  The store grows with the number of trips; keep it
+on disk (RocksDB, the default of :func:`cabflow.session.build_session`) where
+it outgrows the executors' memory.
+
+A batch writes its rows under ``stream_batch=<id>`` inside its year/month
+partitions with dynamic overwrite and then records a commit marker, so a
+replay after a stop skips the batch, keeps its files if they were committed
+whole before the stop, or rewrites the same rows otherwise.  A query that
+starts with a new checkpoint has no memory of what earlier ones wrote; only
+then are their trips of the same months read and left out.
 """
 
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabflow.functions.rules import AS_CODED, RulePreset, preset
 from cabflow.operators.clean import deduplicate
 from cabflow.operators.enrich import enrich
-from cabflow.schema import PICKUP, PICKUP_MONTH, PICKUP_YEAR, PROCESSED_COLUMNS
+from cabflow.schema import PICKUP, PICKUP_MONTH, PICKUP_YEAR, PROCESSED_COLUMNS, RAW_WITH_SOURCE, ROW_ORDER
 from cabflow.streaming.fs import batch_numbers, exists, touch
-from cabflow.streaming.sources import BATCH_COLUMN, PROCESSED_STREAM_SCHEMA
+from cabflow.streaming.sources import ARRIVED, BATCH_COLUMN, PROCESSED_STREAM_SCHEMA
 
 
 def _seen_keys(spark, processed_root: str, months: list[tuple[int, int]], batch_id: int, key: list[str]):
@@ -55,26 +60,42 @@ def _already_written(spark, processed_root: str, batch_id: int, out: DataFrame)
     return written.count() == out.count() and written.exceptAll(out).limit(1).count() == 0
 
 
+def first_arrivals(stream: DataFrame, rules: RulePreset) -> DataFrame:
+    """The first valid row of each trip key that arrived in no earlier micro-batch.
+
+    The state of a key is its first row with the time of the batch it came in.
+    Each batch emits the keys it holds, and those whose first row is of an
+    earlier batch are dropped.  Rows of one key are reduced before the shuffle.
+    """
+    rest = [c for c in RAW_WITH_SOURCE if c not in rules.key]
+    valid = stream.where(rules.conjunction()).withColumn("__batch", F.current_timestamp())
+    firsts = valid.groupBy(*rules.key).agg(F.min(F.struct("__batch", ARRIVED, ROW_ORDER, *rest)).alias("first"))
+    return firsts.where(F.col("first.__batch") == F.current_timestamp()).select(*rules.key, *[f"first.{c}" for c in rest])
+
+
 def clean_batch(batch: DataFrame, batch_id: int, processed_root: str, rules: RulePreset) -> None:
-    spark = batch.sparkSession
+    """Add raw trips as one batch, leaving out keys that any earlier batch wrote."""
+    write_batch(deduplicate(batch.where(rules.conjunction()), rules.key), batch_id, processed_root, rules, unseen_from=batch_id)
+
+
+def write_batch(first: DataFrame, batch_id: int, processed_root: str, rules: RulePreset, unseen_from: int = 0) -> None:
+    """Enrich and write valid rows with distinct keys, none of which batches from ``unseen_from`` on wrote."""
+    spark = first.sparkSession
     marker = posixpath.join(processed_root, "_batches", f"{batch_id}.done")
     if exists(spark, marker):
         return
-    first = deduplicate(batch.where(rules.conjunction()), rules.key)
     first = first.withColumns(
         {PICKUP_YEAR: F.year(PICKUP).cast("int"), PICKUP_MONTH: F.month(PICKUP).cast("int")}
     ).persist()
     try:
-        # Calendar months of one batch: a handful of values.
-        months = [(r[0], r[1]) for r in first.select(PICKUP_YEAR, PICKUP_MONTH).distinct().collect()]
-        seen = _seen_keys(spark, processed_root, months, batch_id, rules.key)
         new = first
-        if seen is not None:
-            match = None
-            for k in rules.key:
-                c = first[k].eqNullSafe(seen[k])
-                match = c if match is None else match & c
-            new = first.join(seen, match, "left_anti")
+        if unseen_from:
+            # Calendar months of one batch: a handful of values.
+            months = [(r[0], r[1]) for r in first.select(PICKUP_YEAR, PICKUP_MONTH).distinct().collect()]
+            seen = _seen_keys(spark, processed_root, months, unseen_from, rules.key)
+            if seen is not None:
+                match = reduce(Column.__and__, [first[k].eqNullSafe(seen[k]) for k in rules.key])
+                new = first.join(seen, match, "left_anti")
         out = enrich(new.drop(PICKUP_YEAR, PICKUP_MONTH)).select(*PROCESSED_COLUMNS)
         if _already_written(spark, processed_root, batch_id, out):
             # A stop fell between the commit of this batch's files and its
@@ -105,7 +126,8 @@ def clean_stream(
     p = preset(rules)
     number = batch_numbers(stream.sparkSession, processed_root, checkpoint, "_batches", "", ".done")
     w = (
-        stream.writeStream.foreachBatch(lambda df, bid: clean_batch(df, number(bid), processed_root, p))
+        first_arrivals(stream, p).writeStream.outputMode("update")
+        .foreachBatch(lambda df, bid: write_batch(df, number(bid), processed_root, p, unseen_from=number(0)))
         .option("checkpointLocation", checkpoint)
     )
     if once:

@@ -7,7 +7,9 @@ everything after it late.  A row whose pickup falls before the watermark
 when it arrives is late: it is not added to its hour's pickups but to that
 hour's ``late_dropped`` count, so what the limit discards stays visible.
 Counts and the watermark are kept in batch-versioned tables, so a replayed
-batch recomputes the same version.
+batch recomputes the same version.  Each version also notes the files it
+counted: a query that starts with a new checkpoint reads all files again, and
+leaves out those that earlier queries counted.
 """
 
 from __future__ import annotations
@@ -21,10 +23,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabflow.schema import PICKUP, SOURCE_FILE
 from cabflow.streaming import tables
+from cabflow.streaming.fs import batch_numbers
 
 LATE_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, pickups bigint, late_dropped bigint"
 
 
+_FILE = "__file"
+
+
+def _not_counted(batch: DataFrame, files: str, first: int) -> DataFrame:
+    """The rows of files that no version before ``first``, that of the query's first batch, counted."""
+    earlier = [posixpath.join(files, f"version={v}") for v in tables.versions(batch.sparkSession, files) if v < first]
+    return batch.join(batch.sparkSession.read.schema(f"{_FILE} string").parquet(*earlier), _FILE, "left_anti") if earlier else batch
+
+
 def late_batch(batch: DataFrame, batch_id: int, root: str, delay: dt.timedelta) -> None:
     spark = batch.sparkSession
     marks = posixpath.join(root, "watermark")
@@ -52,9 +64,16 @@ def late_batch(batch: DataFrame, batch_id: int, root: str, delay: dt.timedelta)
 def late_trip_drop_stream(
     stream: DataFrame, root: str, checkpoint: str, delay: dt.timedelta = dt.timedelta(hours=1), *, once: bool = True
 ) -> StreamingQuery:
-    w = stream.writeStream.foreachBatch(lambda df, bid: late_batch(df, bid, root, delay)).option(
-        "checkpointLocation", checkpoint
-    )
+    """Keep the counts in ``root`` current; ``stream`` reads files, each of which is counted once."""
+    number = batch_numbers(stream.sparkSession, root, checkpoint, "counts", "version=")
+    files = posixpath.join(root, "files")
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        new = _not_counted(df, files, number(0))
+        new.select(_FILE).distinct().write.mode("overwrite").parquet(posixpath.join(files, f"version={number(batch_id)}"))
+        late_batch(new, number(batch_id), root, delay)
+
+    w = stream.withColumn(_FILE, F.col("_metadata.file_path")).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if once:
         w = w.trigger(availableNow=True)
     return w.start()

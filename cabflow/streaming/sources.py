@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabflow.schema import RAW_SCHEMA, RAW_WITH_SOURCE, ROW_ORDER
@@ -10,6 +11,8 @@ from cabflow.sources.dataset import PROCESSED_SCHEMA
 from cabflow.sources.trips import row_order
 
 BATCH_COLUMN = "stream_batch"
+#: When the file that a row came in was last written, by which files arrive.
+ARRIVED = "__arrived"
 
 PROCESSED_STREAM_SCHEMA = T.StructType(
     list(PROCESSED_SCHEMA.fields) + [T.StructField(BATCH_COLUMN, T.LongType())]
@@ -21,14 +24,15 @@ def raw_trip_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
 
     The schema is declared, never inferred, so a stream cannot drift.  Files
     are taken oldest first; ``source_file`` comes from the rows or from
-    ``source_file=<name>`` folders.  Each row carries its table position (file
-    path, row index) for first-arrival rules.
+    ``source_file=<name>`` folders.  Each row carries its file's time and its
+    table position (file path, row index) for first-arrival rules.
     """
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.parquet(source_dir)
-    return df.withColumn(ROW_ORDER, row_order(0)).select(*RAW_WITH_SOURCE, ROW_ORDER)
+    arrived = F.col("_metadata.file_modification_time")
+    return df.withColumns({ROW_ORDER: row_order(0), ARRIVED: arrived}).select(*RAW_WITH_SOURCE, ROW_ORDER, ARRIVED)
 
 
 def processed_trip_stream(spark: SparkSession, processed_root: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -82,3 +82,44 @@ def test_new_checkpoint_over_old_output_adds_new_files(spark, data_root, scratch
     want = raw_to_processed(raw.where(F.col(SOURCE_FILE).isin(files[:2])))
     assert read_stream_output(spark, root).count() == want.count()
     assert {r.source_file for r in read_checks(spark, checks).collect()} == set(files[:2])
+
+
+def test_first_arrival_survives_and_its_key_is_remembered(spark, data_root, scratch_dir, monkeypatch):
+    from cabflow.streaming import clean
+    from cabflow.streaming.sources import raw_trip_stream
+
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "trip_records.parquet"))
+    trip = raw.where("trip_distance > 0 AND fare_amount > 0 AND passenger_count > 0 AND tpep_dropoff_datetime > tpep_pickup_datetime").limit(1)
+    source, root, checkpoint = (posixpath.join(scratch_dir, n) for n in ("source", "out", "checkpoint"))
+    monkeypatch.setattr(clean, "_seen_keys", lambda *args: 1 / 0)  # no batch may look at earlier output
+
+    def arrive(name, tip, when):
+        folder = posixpath.join(source, f"source_file={name}")
+        trip.drop("source_file").withColumn("tip_amount", F.lit(tip)).coalesce(1).write.parquet(folder)
+        for f in os.listdir(folder):
+            os.utime(posixpath.join(folder, f), (when, when))
+
+    # Two files reach the first batch, the one with the later name first; a third comes after a restart.
+    arrive("b", 1.0, 1_700_000_000)
+    arrive("a", 2.0, 1_700_000_100)
+    for name in (None, "0"):
+        if name:
+            arrive(name, 3.0, 1_700_000_200)
+        clean.clean_stream(raw_trip_stream(spark, source), root, checkpoint).awaitTermination()
+        assert [(r.source_file, r.tip_amount) for r in read_stream_output(spark, root).collect()] == [("b", 1.0)]
+
+
+def test_late_counts_take_each_file_once_under_a_new_checkpoint(spark, data_root, scratch_dir):
+    from cabflow.streaming.lateness import late_trip_drop_stream, read_late_counts
+    from cabflow.streaming.sources import processed_trip_stream
+
+    trips = raw_to_processed(jobs.raw_trips(spark, os.path.join(data_root, "sf0.001")))
+    trips = trips.withColumn("stream_batch", F.lit(0).cast("bigint"))
+    source, root = (posixpath.join(scratch_dir, n) for n in ("source", "counts"))
+    months = [1, 2, 3]
+    for turn, month in enumerate(months):
+        trips.where(F.col("pickup_month") == month).coalesce(1).write.mode("append").partitionBy("pickup_year", "pickup_month", "stream_batch").parquet(source)
+        checkpoint = posixpath.join(scratch_dir, f"checkpoint-{min(turn, 1)}")  # the third run goes on with the second's
+        late_trip_drop_stream(processed_trip_stream(spark, source), root, checkpoint).awaitTermination()
+        counted = read_late_counts(spark, root).agg(F.sum("pickups") + F.sum("late_dropped")).first()[0]
+        assert counted == trips.where(F.col("pickup_month").isin(months[: turn + 1])).count()
