@@ -43,7 +43,11 @@ def main(argv: list[str] | None = None) -> int:
     from cabflow.session import build_session
 
     spark = build_session(args.master)
-    df = getattr(jobs, args.job)(spark, args.data_dir)
+    try:
+        df = getattr(jobs, args.job)(spark, args.data_dir)
+    except LandingFailed as failure:
+        print(failure, file=sys.stderr)
+        return 1
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:

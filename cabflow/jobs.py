@@ -23,7 +23,7 @@ from cabflow.operators import profile as P
 from cabflow.operators import reports as R
 from cabflow.operators import stats as ST
 from cabflow.operators.enrich import enrich
-from cabflow.plans import closing
+from cabflow.plans import closing, lake
 from cabflow.plans.processed import multi_year_processed as _multi_year
 from cabflow.plans.processed import publish_processed, publish_with_quarantine
 from cabflow.plans.processed import raw_to_processed as _processed
@@ -32,7 +32,7 @@ from cabflow.sources import catalog as CT
 from cabflow.sources import fetch_log as FL
 from cabflow.sources import landing as LD
 from cabflow.sources.dataset import read_processed, write_partitioned
-from cabflow.sources.layout import fresh_dir
+from cabflow.sources.layout import fresh_dir, work_root
 from cabflow.sources.trips import (
     drop_row_order,
     merge_legacy,
@@ -281,6 +281,19 @@ def land_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.statuses
 
 
+def run_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the year's files, publish the processed layer and write the reports, all under ``lake`` in the shared work folder.
+
+    Raises :class:`LandingFailed`, after the reports are written, if a file
+    never arrived.  A second run lands nothing and writes the same reports.
+    """
+    root = posixpath.join(work_root(spark), "cabflow", "lake")
+    folders = [posixpath.join(root, name) for name in ("raw", "processed", "reports")]
+    landed_before = spark.createDataFrame([], "file_name string")  # the raw layer's own folders tell
+    run = lake.run_lake(spark, _read(spark, data_dir, "source_files"), landed_before, raw_trips(spark, data_dir), *folders)
+    return run.reports["monthly_revenue"]
+
+
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw-layer files per month of 2025 and how many months have one."""
     return LD.landing_inventory(_read(spark, data_dir, "raw_listing"), 2025)
@@ -292,10 +305,9 @@ def codec_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recompress_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite non-snappy raw files into a new folder; per-path action and rows."""
-    return LD.recompress(
-        _read(spark, data_dir, "raw_listing"), raw_trips(spark, data_dir), fresh_dir(spark, "recompressed"), "snappy"
-    )
+    """Rewrite non-snappy raw files of both layouts into a new folder; per-path action and rows."""
+    contents = {name: read_trip_table(spark, table(data_dir, name)) for name in ("trip_records", "legacy_trip_records")}
+    return LD.recompress(_read(spark, data_dir, "raw_listing"), contents, fresh_dir(spark, "recompressed"), "snappy")
 
 
 # ---------------------------------------------------------------- processed layer and catalog

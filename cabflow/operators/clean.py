@@ -98,20 +98,23 @@ def cleaning_audit(df: DataFrame, presets: list[str | RulePreset] | None = None)
     """Rows before cleaning, kept and removed, one row per rule preset.
 
     Kept rows are the distinct keys among valid rows, which is exactly what
-    deduplication keeps.  All presets are counted in one aggregate: the
-    distinct counts share one scan and whole rows never enter the shuffle.
+    deduplication keeps.  Each preset's key must contain that of the next one
+    (longest first): rows are then grouped by the longest key, with a flag per
+    preset, and these groups by the shorter one, so rows are shuffled once and
+    never copied per preset.
     """
-    ps = [preset(x) for x in (presets or [AS_CODED, AS_DOCUMENTED])]
-    aggs = [F.count(F.lit(1)).alias("raw_rows")]
+    ps = sorted((preset(x) for x in (presets or [AS_CODED, AS_DOCUMENTED])), key=lambda p: -len(p.key))
+    if any(not set(short.key) <= set(long.key) for long, short in zip(ps, ps[1:])):
+        raise ValueError("the presets' keys are not contained in each other")
+    groups = df.select(*ps[0].key, F.lit(1).cast("bigint").alias("raw_rows"), *[p.valid().cast("bigint").alias(p.name) for p in ps])
     for i, p in enumerate(ps):
-        aggs.append(F.count_distinct(F.when(p.valid(), F.struct(*p.key))).alias(f"kept_{i}"))
-    wide = df.agg(*aggs)
-    stack = ", ".join(f"'{p.name}', kept_{i}" for i, p in enumerate(ps))
-    return wide.selectExpr("raw_rows", f"stack({len(ps)}, {stack}) AS (rules, kept_rows)").select(
-        "rules",
-        F.col("raw_rows").cast("bigint"),
-        F.col("kept_rows").cast("bigint"),
-        (F.col("raw_rows") - F.col("kept_rows")).cast("bigint").alias("removed_rows"),
+        # Presets already grouped by their own key count its valid groups; the others keep their flag.
+        done, open_ = ["raw_rows", *[q.name for q in ps[:i]]], [q.name for q in ps[i:]]
+        groups = groups.groupBy(*p.key).agg(*[F.sum(c).alias(c) for c in done], *[F.max(c).alias(c) for c in open_])
+    total = groups.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ["raw_rows", *[p.name for p in ps]]])
+    stack = ", ".join(f"'{p.name}', {p.name}" for p in ps)
+    return total.selectExpr("raw_rows", f"stack({len(ps)}, {stack}) AS (rules, kept_rows)").select(
+        "rules", "raw_rows", "kept_rows", (F.col("raw_rows") - F.col("kept_rows")).alias("removed_rows")
     )
 
 

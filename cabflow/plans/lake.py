@@ -4,7 +4,8 @@ Each step is a Spark job that reads what the previous one wrote, so a stop
 at any point leaves consistent files and a rerun redoes only what is
 missing: landing skips files already present, the processed layer and the
 table's partitions are replaced, and the reports are recomputed.  An
-exception in any step stops the run there.
+exception in any step stops the run there.  A file that never arrived stops
+nothing, but is noted beside the reports and makes the run end in failure.
 """
 
 from __future__ import annotations
@@ -32,6 +33,11 @@ class LakeRun:
     reports: dict[str, DataFrame]
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_lake(
     spark: SparkSession,
     fetches: DataFrame,
@@ -44,27 +50,27 @@ def run_lake(
     year: int = 2025,
     rules: str | RulePreset = AS_CODED,
     *,
-    fail_on_missing_files: bool = False,
+    fail_on_missing_files: bool = True,
     report: Callable[[str], None] | None = print,
 ) -> LakeRun:
     """Run every step in order and return what each produced.
 
     ``fetches`` is the fetch log, ``present`` the names already in the raw
-    layer, ``content`` the offered files' rows.  Files with no successful
-    fetch are recorded as failed and the run goes on without them; with
-    ``fail_on_missing_files`` it ends, after the reports, with an error that
-    names them.  Each report is written to its own folder in ``reports_root``.
+    layer, ``content`` the offered files' rows.  Each report is written to its
+    own folder in ``reports_root``.  Files with no successful fetch are
+    recorded as failed in the folder ``landing`` there and the run goes on
+    without them; unless ``fail_on_missing_files`` is false it ends, after the
+    reports, with :class:`LandingFailed`, which names them.
     """
     landing = land_new_files(fetches, present, content, raw_root, year)
+    landing = LandingResult(_stored(landing.statuses, posixpath.join(reports_root, "landing")), raw_root)
     raw = scan_raw_trips(spark, raw_root)
     published = publish_processed(raw, processed_root, rules, report=report)
     register_table(spark, table, processed_root)
     sync_partitions(spark, table)
     reports = {}
     for name, rows in analytical_reports(spark.table(table), year).items():
-        path = posixpath.join(reports_root, name)
-        rows.write.mode("overwrite").parquet(path)
-        reports[name] = spark.read.schema(rows.schema).parquet(path)
+        reports[name] = _stored(rows, posixpath.join(reports_root, name))
     if fail_on_missing_files:
         landing.raise_if_failed()
     return LakeRun(landing, published, table, list_partitions(spark, table), reports)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.rules import AS_CODED, RulePreset
@@ -26,6 +28,19 @@ def touched_months(raw: DataFrame, new_files: DataFrame) -> DataFrame:
     )
 
 
+def picked_up_in(months: list[tuple[int, int]]) -> Column:
+    """Whether a pickup lies in one of the months, as plain ranges that the Parquet scan can skip by."""
+    starts = sorted(12 * year + month - 1 for year, month in months)
+    first = [m for m in starts if m - 1 not in starts]
+    last = [m + 1 for m in starts if m + 1 not in starts]
+
+    def day(month: int) -> Column:
+        return F.expr(f"TIMESTAMP_NTZ '{month // 12:04d}-{month % 12 + 1:02d}-01'")
+
+    spans = [(F.col(PICKUP) >= day(a)) & (F.col(PICKUP) < day(b)) for a, b in zip(first, last)]
+    return reduce(Column.__or__, spans)
+
+
 def refresh_months(
     raw: DataFrame,
     new_files: DataFrame,
@@ -40,14 +55,13 @@ def refresh_months(
     replaced, each atomically at job commit, so rerunning after a stop gives
     the same table.  Returns the touched months.
     """
-    months = touched_months(raw, new_files)
-    # Calendar months: a handful of rows, safe to broadcast at any data size.
-    in_months = raw.join(
-        F.broadcast(months),
-        (F.year(PICKUP) == months[PICKUP_YEAR]) & (F.month(PICKUP) == months[PICKUP_MONTH]),
-        "left_semi",
-    )
-    rebuilt = raw_to_processed(in_months, rules)
+    spark = raw.sparkSession
+    # Calendar months: a handful of rows, whatever the data volume.
+    touched = sorted((r[PICKUP_YEAR], r[PICKUP_MONTH]) for r in touched_months(raw, new_files).collect())
+    months = spark.createDataFrame(touched, f"{PICKUP_YEAR} int, {PICKUP_MONTH} int")
+    if not touched:
+        return months
+    rebuilt = raw_to_processed(raw.where(picked_up_in(touched)), rules)
     check_no_overlap(rebuilt, processed_root)
     (
         rebuilt.hint("rebalance", PICKUP_YEAR, PICKUP_MONTH)

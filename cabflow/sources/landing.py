@@ -8,9 +8,10 @@ directory: a rerun after a stop cannot double any row.
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,10 +19,18 @@ from pyspark.sql import types as T
 from cabflow.schema import RAW_WITH_SOURCE, ROW_ORDER, SOURCE_FILE
 from cabflow.sources.fetch_log import DEFAULT_CODEC
 from cabflow.sources.layout import check_no_overlap
+from cabflow.streaming.fs import child_names
 
 
 class LandingFailed(RuntimeError):
-    """Raised at the end of a landing in which some files could not be landed."""
+    """Raised at the end of a landing, or of the run it belongs to, in which some files could not be landed.
+
+    ``files`` names them.
+    """
+
+    def __init__(self, files: list[str]):
+        self.files = sorted(files)
+        super().__init__(f"{len(files)} source file(s) could not be landed: {', '.join(self.files)}")
 
 
 @dataclass
@@ -38,19 +47,14 @@ class LandingResult:
         """End with :class:`LandingFailed`, which names the files, if any did not land."""
         failed = self.failed_files()
         if failed:
-            raise LandingFailed(f"{len(failed)} source file(s) could not be landed: {', '.join(sorted(failed))}")
+            raise LandingFailed(failed)
 
 
 def landed_names(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Names of files already landed under ``raw_root`` (one per directory)."""
-    try:
-        df = spark.read.schema(T.StructType([T.StructField(SOURCE_FILE, T.StringType())])).parquet(raw_root)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        # an absent raw layer holds no files
-        return spark.createDataFrame([], "file_name string")
-    return df.select(F.col(SOURCE_FILE).alias("file_name")).distinct()
+    """Names of files already landed under ``raw_root``, from its folders alone; an absent raw layer holds none."""
+    prefix = f"{SOURCE_FILE}="
+    names = [unquote(n.removeprefix(prefix)) for n in child_names(spark, raw_root) if n.startswith(prefix)]
+    return spark.createDataFrame([(n,) for n in names], "file_name string")
 
 
 def plan_landing(fetches: DataFrame, present: DataFrame, year: int | None = None) -> DataFrame:
@@ -171,43 +175,46 @@ def codec_audit(listing: DataFrame, target: str = DEFAULT_CODEC) -> DataFrame:
 
 def recompress(
     listing: DataFrame,
-    content: DataFrame,
+    contents: DataFrame | dict[str, DataFrame],
     dest_root: str,
     target: str = DEFAULT_CODEC,
 ) -> DataFrame:
-    """Rewrite files whose codec is not ``target`` into ``dest_root``, same rows.
-
-    ``content`` holds the files' rows with ``source_file``.  Source files are
-    left untouched; the destination must not overlap them.  Per listed path:
-    ``action`` is skipped (already ``target``), rewritten, or unreadable
-    (codec unknown), and ``rows`` the rewritten row count.  With nothing to
-    rewrite no write happens.
+    """Rewrite files whose codec is not ``target`` under ``dest_root``, same rows.
+
+    ``contents`` holds the files' rows with their ``source_file``; where files
+    have several layouts, those of each by its name.  A layout's files go to a folder of its name
+    with the columns and types they have, so each folder reads as one table.
+    Source files are left untouched; the destination must not overlap them.
+    Per listed path: ``action`` is skipped (already ``target``), rewritten, or
+    unreadable (codec unknown), and ``rows`` the rewritten row count.  With
+    nothing to rewrite no write happens.
     """
-    audit = codec_audit(listing, target).join(listing.select("path", "file_name"), "path")
+    spark = listing.sparkSession
     action = (
-        F.when(F.col("needs_rewrite").isNull(), "unreadable")
-        .when(F.col("needs_rewrite"), "rewritten")
+        F.when(F.col("codec").isNull(), "unreadable")
+        .when(F.lower("codec") != target.lower(), "rewritten")
         .otherwise("skipped")
     )
-    plan = audit.select("path", "file_name", action.alias("action"))
+    plan = listing.select("path", "file_name", action.alias("action"))
     names = plan.where(F.col("action") == "rewritten").select(F.col("file_name").alias(SOURCE_FILE)).distinct()
-    rows = content.drop(ROW_ORDER).join(names, SOURCE_FILE, "left_semi").select(*RAW_WITH_SOURCE)
-    counts = rows.groupBy(F.col(SOURCE_FILE).alias("file_name")).agg(F.count(F.lit(1)).alias("n"))
+    counts = spark.createDataFrame([], "file_name string, n bigint")
     if names.limit(1).count() > 0:
-        check_no_overlap(rows, dest_root)
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("compression", target.lower())
-            .partitionBy(SOURCE_FILE)
-            .parquet(dest_root)
-        )
-        spark = listing.sparkSession
-        counts = (
-            landed_layer(spark, dest_root)
-            .groupBy(F.col(SOURCE_FILE).alias("file_name"))
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
+        for layout, content in ({"": contents} if isinstance(contents, DataFrame) else contents).items():
+            dest = posixpath.join(dest_root, layout)
+            rows = content.join(names, SOURCE_FILE, "left_semi")
+            if ROW_ORDER in content.columns:
+                rows = rows.sortWithinPartitions(SOURCE_FILE, ROW_ORDER)
+            rows = rows.select(*[c for c in content.columns if c != ROW_ORDER])
+            check_no_overlap(rows, dest)
+            (
+                rows.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .option("compression", target.lower())
+                .partitionBy(SOURCE_FILE)
+                .parquet(dest)
+            )
+            counts = counts.unionByName(_rows_per_file(spark, dest))
+    counts = counts.groupBy("file_name").agg(F.sum("n").alias("n"))
     return plan.join(counts, "file_name", "left").select(
         "path",
         "action",
@@ -215,6 +222,12 @@ def recompress(
     )
 
 
+def _rows_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """``file_name`` and row count ``n`` of each landed file; no column is read."""
+    names = T.StructType([T.StructField(SOURCE_FILE, T.StringType())])
+    return spark.read.schema(names).parquet(root).groupBy(F.col(SOURCE_FILE).alias("file_name")).agg(F.count("*").alias("n"))
+
+
 def land_folder(spark: SparkSession, source_dir: str, raw_root: str, present: DataFrame | None = None) -> LandingResult:
     """Land the Parquet files of ``source_dir`` that the raw layer lacks.
 

@@ -74,6 +74,7 @@ def test_profile_counts(raw):
 def test_cleaning_audit_both_presets(raw):
     got = {r.rules: (r.raw_rows, r.kept_rows, r.removed_rows) for r in C.cleaning_audit(raw).collect()}
     assert got == {"as_coded": (18, 9, 9), "as_documented": (18, 11, 7)}
+    assert {tuple(r) for r in C.cleaning_audit(raw.limit(0)).collect()} == {("as_coded", 0, 0, 0), ("as_documented", 0, 0, 0)}
 
 
 def test_filter_before_dedup_and_first_survives(raw):

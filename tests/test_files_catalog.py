@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from cabflow import jobs
 from cabflow.__main__ import main
 from cabflow.plans.processed import raw_to_processed
+from cabflow.schema import RAW_SCHEMA
 from cabflow.sources import catalog as CT
 from cabflow.sources import landing as LD
 from cabflow.sources.dataset import read_processed, write_partitioned
 from cabflow.sources.footers import file_listing, open_file
 from cabflow.sources.layout import OverlapError
-from cabflow.sources.trips import SchemaMismatchError, scan_raw_trips
+from cabflow.sources.trips import SchemaMismatchError, read_trip_table, scan_raw_trips
 from cabflow.streaming.lateness import late_batch, read_late_counts
 
 
@@ -124,6 +125,21 @@ def test_recompress_rewrites_zstd_files_with_same_rows(spark, small, scratch_dir
         assert out[p][1] == expect.count()
 
 
+def test_recompress_keeps_each_layout(spark, small, scratch_dir):
+    listing = spark.read.parquet(jobs.table(small, "raw_listing"))
+    contents = {name: read_trip_table(spark, jobs.table(small, name)) for name in ("trip_records", "legacy_trip_records")}
+    dest = posixpath.join(scratch_dir, "layouts")
+    out = LD.recompress(listing, contents, dest).where("action = 'rewritten'")
+    names = [r.file_name for r in out.join(listing, "path").collect()]
+    old = spark.read.parquet(posixpath.join(dest, "legacy_trip_records"))
+    want = spark.read.parquet(jobs.table(small, "legacy_trip_records")).where(F.col("source_file").isin(names))
+    assert want.count() > 0 and dict(old.dtypes) == dict(want.dtypes)
+    rows = old.select(*want.columns)
+    assert rows.exceptAll(want).count() == 0 == want.exceptAll(rows).count()
+    new = spark.read.schema(RAW_SCHEMA).parquet(posixpath.join(dest, "trip_records"))
+    assert out.agg(F.sum("rows")).first()[0] == old.count() + new.count()
+
+
 def test_recompress_with_no_files_writes_nothing(spark, small, scratch_dir):
     listing = spark.read.parquet(jobs.table(small, "raw_listing")).limit(0)
     dest = posixpath.join(scratch_dir, "never")
