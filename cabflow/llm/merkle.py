@@ -172,7 +172,8 @@ def prove(leaves: DataFrame, fanout: int = FANOUT, span: int = SPAN) -> DataFram
     first.  ``proof_sha256`` is the digest of all digests beside the path.  An
     empty table gives an empty result.
     """
-    own = leaves.select("tree", F.col("key").cast("bigint").alias("key"), "leaf", "claimed")
+    # Written first, since finding the range bounds reads the leaves once more than sorting them.
+    own = written(leaves.select("tree", F.col("key").cast("bigint").alias("key"), "leaf", "claimed"), "unsorted-leaves")
     order = ["tree", "key", "leaf"]
     placed = in_written_order(written(own.repartitionByRange(*order).sortWithinPartitions(*order), "leaves"))
     trees = placed.groupBy(F.col("tree").alias("of")).agg(F.min("position").alias("start"), F.count("*").alias("n"))
