@@ -21,12 +21,15 @@ from cabflow.operators import graph as GR
 from cabflow.operators import models as MD
 from cabflow.operators import profile as P
 from cabflow.operators import reports as R
+from cabflow.operators import routes as RT
 from cabflow.operators import stats as ST
 from cabflow.operators.enrich import enrich
 from cabflow.plans import closing, lake
 from cabflow.plans.processed import multi_year_processed as _multi_year
 from cabflow.plans.processed import publish_processed, publish_with_quarantine
 from cabflow.plans.processed import raw_to_processed as _processed
+from cabflow.plans.settlement import settle_reversed
+from cabflow.plans.withdrawal import withdraw_files
 from cabflow.schema import RAW_SCHEMA, RAW_WITH_SOURCE, ROW_ORDER
 from cabflow.sources import catalog as CT
 from cabflow.sources import fetch_log as FL
@@ -432,6 +435,32 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return GR.zone_flow_rank(processed_trips(spark, data_dir, []))
 
 
+# ---------------------------------------------------------------- corrections and routes
+
+
+def withdraw_source_files(spark: SparkSession, data_dir: str, year: int = 2025, month: int = 3) -> DataFrame:
+    """Withdraw a month's source files from the published layer; the months that lose trips, before and after."""
+    raw, name = raw_trips(spark, data_dir), _published_table(spark, data_dir)
+    of_month = (F.col("period_year") == year) & (F.col("period_month") == month)
+    return withdraw_files(raw, _read(spark, data_dir, "source_files").where(of_month), CT.table_location(spark, name), table=name)
+
+
+def settle_reversed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue without trips whose charge was reversed, and reversals that match no trip."""
+    root = fresh_dir(spark, "settled")
+    return settle_reversed(raw_trips(spark, data_dir), posixpath.join(root, "trips"), posixpath.join(root, "unmatched"))
+
+
+def overcharged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that cost more than three times what their route usually does."""
+    return RT.overcharged_trips(processed_trips(spark, data_dir, []))
+
+
+def shared_ride_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxi rides each pickup zone could save if riders on a route shared."""
+    return RT.shared_ride_potential(_processed(raw_trips(spark, data_dir), AS_DOCUMENTED, columns=[]))
+
+
 # ---------------------------------------------------------------- single operators
 
 
@@ -521,10 +550,9 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tip_presence_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tip-or-not model for card trips, scored on held-out trips."""
-    return MD.tip_presence_classifier(
-        processed_trips(spark, data_dir, ["payment_type", "tip_amount", "passenger_count"])
-    )
+    """Tip-or-not model for card payments, scored on held-out ones."""
+    work_root(spark)
+    return MD.tip_presence_classifier(MD.card_payments(_read(spark, data_dir, "card_trips")).checkpoint())
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

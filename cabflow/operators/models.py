@@ -59,11 +59,11 @@ def _usable(df: DataFrame, max_miles: float, max_minutes: float) -> tuple[DataFr
     these only, as one trip of 300,000 miles would set the scale of all
     distances; every usable trip is scored.
     """
-    finite = _finite("trip_distance", DURATION, "fare_amount")
-    typical = (
-        (F.col("trip_distance") > 0) & (F.col("trip_distance") <= max_miles)
-        & (F.col(DURATION) > 0) & (F.col(DURATION) <= max_minutes)
-    )
+    timed = DURATION in df.columns  # payments have no drop-off time
+    finite = _finite("trip_distance", "fare_amount", *([DURATION] if timed else []))
+    typical = (F.col("trip_distance") > 0) & (F.col("trip_distance") <= max_miles)
+    if timed:
+        typical = typical & (F.col(DURATION) > 0) & (F.col(DURATION) <= max_minutes)
     return df.where(finite).withColumn("typical", typical), F.lit(df.where(~finite).count())
 
 
@@ -156,30 +156,46 @@ def trip_duration_model(
 CARD = 1
 
 
+def card_payments(payments: DataFrame) -> DataFrame:
+    """Payments of the card terminals' own feed, as the tip classifier takes them.
+
+    Payments sent again under a new id are one payment; reversals and fares of
+    zero are none.
+    """
+    content = [c for c in payments.columns if c != "payment_id"]
+    return payments.where(F.col("fare_amount") > 0).groupBy(*content).agg(F.lit(CARD).alias("payment_type"))
+
+
 def tip_presence_classifier(
     processed: DataFrame, test_share: float = 0.2, seed: int = 7,
     max_miles: float = MAX_MILES, max_minutes: float = MAX_MINUTES,
 ) -> DataFrame:
     """Whether a card trip gets a tip, from zone, hour, distance, fare and passengers.
 
-    Label: ``tip_amount > 0``.  Zones and hours are one-hot encoded and a
+    Label: ``tip_amount > 0``.  Zones and hours are one-hot encoded, distance
+    and fare also count by their logarithm, and a
     logistic regression is fitted on the typical training rows.  Per split: rows,
     share of tipped trips, area under the ROC curve, accuracy at 0.5, and the
     accuracy of always predicting the majority class of the training rows.
+    ``left_out`` counts card trips that lack a feature or the tip.
     """
-    usable, left_out = _usable(processed, max_miles, max_minutes)
+    cards = processed.where(F.col("payment_type") == CARD)
+    known = _finite("tip_amount", "PULocationID", "passenger_count")
+    usable, _ = _usable(cards.where(known), max_miles, max_minutes)
+    left_out = F.lit(cards.count() - usable.count())
     data = (
         usable
-        .where((F.col("payment_type") == CARD) & F.col("tip_amount").isNotNull() & ~F.isnan("tip_amount"))
-        .where(F.col("PULocationID").isNotNull() & F.col("passenger_count").isNotNull())
+        .withColumn("log_distance", F.log1p(F.greatest("trip_distance", F.lit(0.0))))
+        .withColumn("log_fare", F.log1p(F.greatest("fare_amount", F.lit(0.0))))
         .withColumn("label", (F.col("tip_amount") > 0).cast("double"))
         .withColumn("pickup_hour", pickup_hour())
-        .withColumn("split", F.when(holdout_flag(test_share, seed), "test").otherwise("train"))
+        .withColumn("split", F.when(holdout_flag(test_share, seed, [k for k in TRIP_KEY if k in processed.columns]), "test").otherwise("train"))
     )
     enc = OneHotEncoder(inputCols=["PULocationID", "pickup_hour"], outputCols=["zone_vec", "hour_vec"],
                         handleInvalid="keep")
     feats = VectorAssembler(
-        inputCols=["zone_vec", "hour_vec", "trip_distance", "fare_amount", "passenger_count"], outputCol="raw"
+        inputCols=["zone_vec", "hour_vec", "trip_distance", "log_distance", "fare_amount", "log_fare", "passenger_count"],
+        outputCol="raw",
     )
     scale = StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True)
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01)

@@ -190,46 +190,52 @@ def analytical_reports(processed: DataFrame, year: int = 2025) -> dict[str, Data
     }
 
 
+def _partial(name: str, value) -> list:
+    """Count and sum of the non-NULL values, which groups of groups can add up."""
+    return [F.count(value).alias(f"n_{name}"), F.sum(value).alias(f"sum_{name}")]
+
+
+def _total_mean(name: str):
+    return round_half_up(F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}")), 2)
+
+
 def analytical_reports_long(processed: DataFrame, year: int = 2025) -> DataFrame:
-    """The five reports computed in one aggregate, as long rows.
+    """The five reports computed in one pass over the trips, as long rows.
 
-    Every report is a count-and-average over one grouping of the same rows, so
-    a grouping-sets aggregate answers all five in a single pass and a single
-    shuffle.  Output: ``report``, ``group_key`` (the group's label as text),
+    Trips are first reduced to counts and sums per hour, zone, distance band
+    and month, a table whose size the calendar and the zone map bound.  Only
+    that table is rolled up five times.  Output: ``report``, ``group_key`` (the group's label as text),
     ``total_rides``, ``avg_amount`` (mean fare, or mean total for the monthly
     report), ``avg_distance``, ``avg_trip_duration``, ``avg_amount_by_mile`` and
     ``total_amount`` (revenue, monthly report only); columns a report does not
     define are NULL.
     """
-    in_year = F.col(PICKUP_YEAR) == F.lit(year)
-    base = processed.select(
-        F.col(TIME_OF_DAY).alias("g_tod"),
-        pickup_hour().alias("g_hour"),
-        F.col("PULocationID").alias("g_zone"),
-        distance_band("trip_distance").alias("g_band"),
-        F.when(in_year, F.col(PICKUP_MONTH)).alias("g_month"),
-        "fare_amount",
-        "trip_distance",
-        "total_amount",
-        DURATION,
-        _fare_per_mile().alias("fpm"),
-        in_year.alias("in_year"),
+    in_year = F.coalesce(F.col(PICKUP_YEAR) == F.lit(year), F.lit(False))
+    partial = processed.groupBy(
+        F.col(TIME_OF_DAY).alias("g_tod"), pickup_hour().alias("g_hour"), F.col("PULocationID").alias("g_zone"),
+        distance_band("trip_distance").alias("g_band"), F.when(in_year, F.col(PICKUP_MONTH)).alias("g_month"), in_year.alias("in_year"),
+    ).agg(
+        _rows().alias("rides"),
+        *_partial("fare", F.col("fare_amount")), *_partial("distance", F.col("trip_distance")),
+        *_partial("duration", F.col(DURATION)), *_partial("fpm", _fare_per_mile()), *_partial("total", F.col("total_amount")),
     )
+    of_year = F.col("in_year")
+    revenue, paid = F.sum(F.when(of_year, F.col("sum_total"))), F.sum(F.when(of_year, F.col("n_total")))
     grouped = (
-        base.groupingSets(
+        partial.groupingSets(
             [["g_tod"], ["g_hour"], ["g_zone"], ["g_band"], ["g_month"]],
             "g_tod", "g_hour", "g_zone", "g_band", "g_month",
         )
         .agg(
             F.grouping_id().alias("gid"),
-            _rows().alias("total_rides"),
-            count_where(F.col("in_year")).alias("year_rides"),
-            avg_2dp("fare_amount").alias("avg_fare"),
-            avg_2dp("trip_distance").alias("avg_distance"),
-            avg_2dp(DURATION).alias("avg_trip_duration"),
-            avg_2dp("fpm").alias("avg_amount_by_mile"),
-            sum_2dp(F.when(F.col("in_year"), F.col("total_amount"))).alias("total_amount"),
-            avg_2dp(F.when(F.col("in_year"), F.col("total_amount"))).alias("avg_total"),
+            F.sum("rides").alias("total_rides"),
+            F.coalesce(F.sum(F.when(of_year, F.col("rides"))), F.lit(0)).alias("year_rides"),
+            _total_mean("fare").alias("avg_fare"),
+            _total_mean("distance").alias("avg_distance"),
+            _total_mean("duration").alias("avg_trip_duration"),
+            _total_mean("fpm").alias("avg_amount_by_mile"),
+            round_half_up(revenue, 2).alias("total_amount"),
+            round_half_up(F.try_divide(revenue, paid), 2).alias("avg_total"),
         )
     )
     # grouping_id bits follow the column order: the grouped column's bit is 0.

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cabflow.functions.rules import AS_CODED, RulePreset
 from cabflow.plans.processed import raw_to_processed
 from cabflow.schema import PICKUP, PICKUP_MONTH, PICKUP_YEAR, SOURCE_FILE
-from cabflow.sources.layout import check_no_overlap
+from cabflow.sources.layout import check_no_overlap, withdrawn_folder
+from cabflow.streaming.fs import exists
 
 
 def touched_months(raw: DataFrame, new_files: DataFrame) -> DataFrame:
@@ -52,8 +53,8 @@ def refresh_months(
     Every trip key holds its pickup time, so a key lies in one month and the
     rebuilt months are exactly what a full rebuild would give them.  The
     write uses dynamic partition overwrite: only touched partitions are
-    replaced, each atomically at job commit, so rerunning after a stop gives
-    the same table.  Returns the touched months.
+    replaced, so rerunning after a stop gives the same table.  Files withdrawn
+    from the layer earlier stay out.  Returns the touched months.
     """
     spark = raw.sparkSession
     # Calendar months: a handful of rows, whatever the data volume.
@@ -61,7 +62,16 @@ def refresh_months(
     months = spark.createDataFrame(touched, f"{PICKUP_YEAR} int, {PICKUP_MONTH} int")
     if not touched:
         return months
-    rebuilt = raw_to_processed(raw.where(picked_up_in(touched)), rules)
+    rebuild_months(raw, touched, processed_root, rules)
+    return months
+
+
+def rebuild_months(raw: DataFrame, months: list[tuple[int, int]], processed_root: str, rules: str | RulePreset = AS_CODED) -> None:
+    """Replace these months of the layer by what the raw rows of all files not withdrawn give."""
+    spark, noted = raw.sparkSession, withdrawn_folder(processed_root)
+    if exists(spark, noted):
+        raw = raw.join(spark.read.parquet(noted), SOURCE_FILE, "left_anti")
+    rebuilt = raw_to_processed(raw.where(picked_up_in(months)), rules)
     check_no_overlap(rebuilt, processed_root)
     (
         rebuilt.hint("rebalance", PICKUP_YEAR, PICKUP_MONTH)
@@ -70,4 +80,3 @@ def refresh_months(
         .partitionBy(PICKUP_YEAR, PICKUP_MONTH)
         .parquet(processed_root)
     )
-    return months

@@ -38,6 +38,14 @@ def _details(spark: SparkSession, name: str) -> dict[str, str] | None:
     return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that the table ``name`` shows."""
+    known = _details(spark, name)
+    if known is None:
+        raise ValueError(f"there is no table {name}")
+    return known["Location"]
+
+
 def _quoted(path: str) -> str:
     return "'" + path.replace("'", "\\'") + "'"
 

@@ -44,6 +44,11 @@ def check_no_overlap(df: DataFrame, destination: str) -> None:
             raise OverlapError(f"destination {destination!r} overlaps input folder {folder!r}")
 
 
+def withdrawn_folder(processed_root: str) -> str:
+    """Where the names of files withdrawn from a processed layer are noted: beside it, so that rewriting it keeps them."""
+    return f"{processed_root.rstrip('/')}-withdrawn-files"
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate and published data of this session.
 

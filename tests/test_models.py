@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from cabflow import jobs
+from cabflow.operators import models
 from cabflow.reference_sql import reference_sql
 from tests.compare import duckdb_rows
 
@@ -67,7 +68,8 @@ def test_duration_model_beats_the_mean_on_held_out_trips(spark, data_dir, proces
 
 
 def test_tip_classifier_is_no_worse_than_majority_on_held_out_trips(spark, data_dir, processed):
-    got = {r.split: r for r in jobs.tip_presence_classifier(spark, data_dir).collect()}
+    trips = jobs.processed_trips(spark, data_dir, ["payment_type", "tip_amount", "passenger_count"])
+    got = {r.split: r for r in models.tip_presence_classifier(trips).collect()}
     names, rows = processed
     rows, _, i = _usable(names, rows)
     cards = [r for r in rows if r[i["payment_type"]] == 1 and r[i["tip_amount"]] is not None
@@ -78,6 +80,13 @@ def test_tip_classifier_is_no_worse_than_majority_on_held_out_trips(spark, data_
     assert t.accuracy >= t.baseline_accuracy - 0.01
 
 
+def test_tip_classifier_learns_from_card_payments(spark, data_dir):
+    got = {r.split: r for r in jobs.tip_presence_classifier(spark, data_dir).collect()}
+    payments = spark.read.parquet(f"{data_dir}/card_trips.parquet").where("fare_amount > 0").drop("payment_id").distinct().count()
+    assert got["train"].n + got["test"].n + got["test"].left_out == payments
+    assert got["test"].auc > 0.65 and got["test"].accuracy > got["test"].baseline_accuracy + 0.02
+
+
 def test_forecast_is_the_mean_of_the_previous_weeks(spark, data_dir, processed):
     names, rows = processed
     i = {n: names.index(n) for n in names}
