@@ -11,7 +11,9 @@ table-position column, which hashes evenly whatever the key skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.aggregates import count_where
@@ -43,31 +45,41 @@ def clean(df: DataFrame, rules: str | RulePreset = AS_CODED, key: list[str] | No
     return deduplicate(filter_valid(df, p), key or p.key)
 
 
+def repeated_positions(df: DataFrame, rules: str | RulePreset = AS_CODED) -> DataFrame:
+    """Table positions of the valid rows that repeat an earlier valid row's key.
+
+    Only keys that occur more than once, which are few, are matched with rows,
+    and only keys and positions are shuffled.
+    """
+    p = preset(rules)
+    narrow = df.where(p.conjunction()).select(*p.key, ROW_ORDER)
+    firsts = narrow.groupBy(*p.key).agg(F.min(ROW_ORDER).alias("first"), F.count("*").alias("n")).where("n > 1")
+    same_key = reduce(Column.__and__, [narrow[k].eqNullSafe(firsts[k]) for k in p.key])
+    return narrow.join(firsts, same_key & (narrow[ROW_ORDER] != F.col("first"))).select(narrow[ROW_ORDER])
+
+
 def quarantine(
-    df: DataFrame, rules: str | RulePreset = AS_CODED, kept: DataFrame | None = None
+    df: DataFrame, rules: str | RulePreset = AS_CODED, repeated: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Split rows into (kept, quarantined); quarantined rows carry ``reasons``.
 
     ``reasons`` lists, in rule order, every rule a row breaks, or
     ``duplicate`` for a valid row that is not its key's first.  Invalid rows
-    never move through a shuffle; only valid rows are matched against the
-    survivors, by their unique table position.  ``kept`` may pass survivors
-    already computed (for example checkpointed) so deduplication runs once.
+    never move through a shuffle; valid rows are matched with the positions of
+    the repeated ones.  ``repeated`` may pass these already computed: Spark
+    then knows their size and, where that is small, moves no row to match it.
     """
     p = preset(rules)
     valid = p.valid()
-    if kept is None:
-        kept = deduplicate(df.where(p.conjunction()), p.key)
+    kept = deduplicate(df.where(p.conjunction()), p.key)
+    if repeated is None:
+        repeated = repeated_positions(df, p)
     reasons = F.array_compact(
         F.array(*[F.when(~p.predicate(name), F.lit(name)) for name in p.rule_names()])
     )
     invalid = df.where(~valid).withColumn("reasons", reasons)
-    repeated = (
-        df.where(p.conjunction())
-        .join(kept.select(ROW_ORDER), ROW_ORDER, "left_anti")
-        .withColumn("reasons", F.array(F.lit("duplicate")))
-    )
-    return kept, invalid.unionByName(repeated)
+    duplicates = df.where(p.conjunction()).join(repeated, ROW_ORDER, "left_semi").withColumn("reasons", F.array(F.lit("duplicate")))
+    return kept, invalid.unionByName(duplicates)
 
 
 def filter_rule_breakdown(df: DataFrame, rules: str | RulePreset = AS_CODED) -> DataFrame:

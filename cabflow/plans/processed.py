@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.rules import AS_CODED, RULE_COLUMNS, RulePreset, preset
-from cabflow.operators.clean import clean, quarantine
+from cabflow.operators.clean import clean, quarantine, repeated_positions
 from cabflow.operators.enrich import enrich
 from cabflow.schema import PROCESSED_COLUMNS, ROW_ORDER
 from cabflow.sources.dataset import read_processed, write_partitioned
@@ -89,20 +89,19 @@ def publish_with_quarantine(
     """Write kept rows to the processed layer and rejected rows, with reasons, apart.
 
     Returns both written datasets, read back.  Destinations that overlap the
-    input or each other are refused before anything is written.  The survivors are
-    checkpointed into the shared checkpoint folder once and feed both writes,
-    so the deduplication shuffle is not repeated.
+    input or each other are refused before anything is written.  Whole rows are
+    shuffled once, to deduplicate the kept ones; of the repeated rows only
+    the positions are worked out beforehand.
     """
-    from cabflow.operators.clean import clean
-    from cabflow.sources.layout import OverlapError, check_no_overlap, is_under, work_root
+    from cabflow.sources.layout import OverlapError, check_no_overlap, fresh_dir, is_under
 
     for path in (kept_path, quarantine_path):
         check_no_overlap(raw, path)
     if is_under(kept_path, quarantine_path) or is_under(quarantine_path, kept_path):
         raise OverlapError(f"destinations {kept_path!r} and {quarantine_path!r} overlap")
-    work_root(raw.sparkSession)
-    survivors = clean(raw, rules).checkpoint()
-    kept, rejected = quarantine(raw, rules, kept=survivors)
+    repeated = fresh_dir(raw.sparkSession, "repeated-positions")
+    repeated_positions(raw, rules).write.parquet(repeated)
+    kept, rejected = quarantine(raw, rules, repeated=raw.sparkSession.read.parquet(repeated))
     write_partitioned(enrich(kept).select(*PROCESSED_COLUMNS), kept_path)
     rejected.drop(ROW_ORDER).write.mode("overwrite").parquet(quarantine_path)
     spark = raw.sparkSession
