@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cabflow.llm.components import components
 from cabflow.llm.hashing import WordHasher, mix, text_slices
-from cabflow.llm.text import whole, written
+from cabflow.llm.text import split_by_match, whole, written
 
 
 @dataclass(frozen=True)
@@ -150,6 +150,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     members = groups.select("node", "root").union(groups.select(F.col("root").alias("node"), "root").distinct())
     members = written(members.join(classes, F.col("node") == F.col("class_id")).groupBy("node", "root").agg(F.max("n").alias("n")), "members")
     blocks = members.groupBy("root").agg(F.ceil(F.sum("n") / s.block_shingles).cast("int").alias("blocks"))
+    # Most documents are in no group: their texts are not shuffled.
+    grouped = split_by_match(rows, "doc_id", members.select("node"))[1]
     dealt = members.join(blocks, "root").select("node", "root", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
     size, pct = s.shingle, s.min_pct
 
@@ -165,7 +167,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
 
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    texts = rows.join(dealt, F.col("doc_id") == F.col("node")).select("node", "root", F.struct("block", "blocks").alias("pair"), "text")
+    texts = grouped.join(dealt, F.col("doc_id") == F.col("node")).select("node", "root", F.struct("block", "blocks").alias("pair"), "text")
     held = texts.mapInArrow(full_sets, "node bigint, root bigint, pair struct<block:int,blocks:int>, items binary")
     spread = held.select("node", "root", "items", F.col("pair.block").alias("block"), F.col("pair.blocks").alias("blocks")).withColumn("other", other)
     paired = spread.where("blocks = 1 OR block <> other").withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
@@ -180,5 +182,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", settings: Settings = Settings()) -> DataFrame:
     """The rows that stay when one document of each component is kept, as they came."""
-    kept = near_duplicates(docs, doc_id, text, settings).where("kept").select(F.col("doc_id").alias("of")).distinct()
-    return docs.join(kept, docs[doc_id].eqNullSafe(F.col("of")), "left_semi")
+    found = near_duplicates(docs, doc_id, text, settings).where("doc_id IS NOT NULL")
+    dropped = written(found.groupBy(F.col("doc_id").alias("of")).agg(F.max("kept").alias("kept")).where("NOT kept").select("of"), "dropped")
+    stays, unsure = split_by_match(docs, doc_id, dropped)
+    return stays.union(unsure.join(dropped, unsure[doc_id] == F.col("of"), "left_anti"))

@@ -51,6 +51,29 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def split_by_match(rows: DataFrame, key: str, ids: DataFrame, bits: int = 1 << 27) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` by whether ``ids``, one column of whole numbers, may hold their key.
+
+    Returns the rows that certainly have no match and those that may have
+    one.  Few of the latter have none, so what follows shuffles little more
+    than the matching rows.  The ids are hashed to a bitmap, of which at most
+    ``bits`` / 8 bytes are broadcast, however many ids there are.
+    """
+    width = 8 * 4096  # bits in each of Spark's bitmaps
+
+    def place(c: Column) -> Column:
+        return F.pmod(F.xxhash64(c.cast("bigint")), F.lit(bits))
+
+    at = place(ids[ids.columns[0]])
+    maps = ids.groupBy(F.floor(at / width).alias("part")).agg(F.bitmap_construct_agg(at % width).alias("bitmap"))
+    packed = rows.select(F.struct(*[rows[c] for c in rows.columns]).alias("row"), place(rows[key]).alias("at"))  # so that no names clash
+    joined = packed.join(F.broadcast(written(maps, "bitmap")), F.floor(F.col("at") / width) == F.col("part"), "left")
+    byte = F.conv(F.hex(F.expr(f"substring(bitmap, cast(at % {width} div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    maybe = F.expr("coalesce(shiftright(byte, cast(at % 8 as int)) % 2 = 1, false)")
+    found = joined.withColumn("byte", byte).withColumn("maybe", maybe)
+    return found.where("NOT maybe").select("row.*"), found.where("maybe").select("row.*")
+
+
 def in_written_order(df: DataFrame, name: str = "position") -> DataFrame:
     """Rows read from files that Spark wrote sorted, with their place in that order, from 0 on, as ``name``.
 
