@@ -122,6 +122,8 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", carry: list
     hosts = flagged.groupBy("host").agg(F.count("*").alias("docs"), F.sum(F.col("failed").cast("bigint")).alias("failed"))
     a, b = beta_prior(hosts)
     verdicts = hosts.select(F.col("host").alias("of"), ((F.col("failed") + a) / (F.col("docs") + a + b)).alias("host_failure_rate"))
+    # Written first: Spark then knows its size and, where that is small, need not shuffle the documents.
+    verdicts = written(verdicts, "host-verdicts")
     joined = flagged.join(verdicts, F.col("host").eqNullSafe(F.col("of")))
     return joined.select(
         "doc", *MEASURES, "base_failed", "host_failure_rate",
