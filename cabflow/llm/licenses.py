@@ -31,8 +31,18 @@ TEMPLATES = [
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ("unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software"),
+    ("lgpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"),
+    ("boost", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License which is available at"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution International License. To view a copy of this license, visit"),
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution ShareAlike International License. To view a copy of this license, visit"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution NonCommercial International License. To view a copy of this license, visit"),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution NoDerivatives International License. To view a copy of this license, visit"),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution NonCommercial ShareAlike International License. To view a copy of this license, visit"),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution NonCommercial NoDerivatives International License. To view a copy of this license, visit"),
 ]
 
 #: What parts the words of lower-cased texts: all ASCII characters but digits and letters.
@@ -90,29 +100,36 @@ def best_run(run: Column, wanted: Column, span: Column, own: Column, foreign: Co
     return F.array_max(F.transform(F.sequence(F.lit(1), F.size(run) + span + 1), held))
 
 
-def matching_blocks(blocks: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
+def ranked_words(templates: DataFrame, counts: DataFrame, threshold: float) -> DataFrame:
+    """The words of each template, rarest first: ``template``, ``word``, its place ``at``, ``size`` and ``need``.
+
+    ``counts`` tells how many texts hold a ``word``.  To miss the threshold's
+    ``need`` words, a template can spare |T| - need of them, so whatever
+    matches it holds one of its first |T| - need + 1 words: its ``prefix``.
+    """
+    cut = templates.select("template", F.explode("words").alias("word"), F.size("words").alias("size"))
+    cut = cut.join(counts, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    cut = cut.withColumn("need", F.ceil(F.col("size") * threshold).cast("int"))
+    at = F.row_number().over(Window.partitionBy("template").orderBy("n", "word")) - 1
+    return written(cut.withColumn("at", at).withColumn("prefix", F.col("at") <= F.col("size") - F.col("need")), "license-words")
+
+
+def matching_blocks(blocks: DataFrame, templates: DataFrame, ranked: DataFrame, threshold: float) -> DataFrame:
     """Pairs of ``block`` and ``label`` with ``score``, the largest share of the template's words in a run of the block.
 
     ``blocks`` has ``block``, ``run``, its words in order, and ``words``: the
     distinct ones that occur in any template.  A run can hold no more of a
-    template than its block, so pairs are first formed on ``words``.  These are ordered by how many blocks hold them, rarest first.  To miss
-    the threshold's ``need`` words, a template can spare |T| - need of them,
-    so a match must share one of its first |T| - need + 1 words; pairs are
-    formed on those words only, and dropped if the block has too few words
-    or the places of the shared word leave too few behind it in either.
-    The templates are a fixed list, so the join side is small.
+    template than its block, so pairs are first formed on ``words``, ordered
+    like the templates'.  Pairs share a word of the template's prefix, and are
+    dropped if the block has too few words or the places of the shared word
+    leave too few behind it in either.  The templates are a fixed list, so the
+    join side is small.
     """
-    bags = templates.select("template", "label", "words")
-    counts = blocks.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    cut = bags.select("template", "label", F.explode("words").alias("word"), F.size("words").alias("size"))
-    cut = cut.join(counts, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    need = F.ceil(F.col("size") * threshold).cast("int")
-    ranked = written(cut.withColumn("need", need).withColumn("at", F.row_number().over(Window.partitionBy("template").orderBy("n", "word")) - 1), "license-words")
     order = ranked.select("word", "n").distinct().orderBy("n", "word").agg(F.collect_list("word").alias("order"))
     whole_order = order.first()["order"]  # the words of the templates, a fixed list
     by_rank = F.array(*[F.lit(w) for w in whole_order]) if whole_order else F.array().cast("array<string>")
     ordered = blocks.withColumn("words", F.array_intersect(by_rank, "words"))
-    prefix = ranked.where("at <= size - need").select("template", "word", "size", "need", "at")
+    prefix = ranked.where("prefix").select("template", "word", "size", "need", "at")
     placed = ordered.select("block", "run", "words", F.posexplode("words").alias("spot", "word"))
     enough = F.size("words") >= F.col("need")
     room = 1 + F.least(F.col("size") - F.col("at") - 1, F.size("words") - F.col("spot") - 1) + F.least(F.col("at"), F.col("spot")) >= F.col("need")
@@ -131,8 +148,8 @@ def scan(
     """Each row with its phrase places, the labels found and the best template score.
 
     Blocks overlap by half, so that every run of words that a template asks
-    for lies whole in one; only texts that hold enough of a template's words
-    at all are cut into blocks.  ``doc`` holds the carried columns (all by default).  A NULL text has no words; a
+    for lies whole in one; only texts that hold a word of a template's prefix,
+    by the frequencies of all texts, are cut into blocks.  ``doc`` holds the carried columns (all by default).  A NULL text has no words; a
     text without any finding has empty label strings, NULL positions and
     score 0; repeated rows are scanned each for itself.
     """
@@ -146,7 +163,10 @@ def scan(
     places = F.array(*[phrase_places(F.col("spaced"), p, F.col("n_words")) for p in phrases])
     labels = F.array(*[F.when(F.contains("spaced", F.lit(f" {p} ")), F.lit(label)) for p, label in phrases.items()])
     held = spaced.withColumn("held", F.array_intersect(F.split("spaced", " "), known))
-    enough = [F.size(F.array_intersect("held", F.array(*map(F.lit, t.words)))) >= math.ceil(len(t.words) * threshold) for t in fixed]
+    counts = held.select(F.explode("held").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    ranked = ranked_words(wanted, counts, threshold)
+    prefixes = ranked.where("prefix").groupBy("template", "need").agg(F.collect_list("word").alias("words")).collect()  # a fixed list
+    enough = [(F.size("held") >= t.need) & F.arrays_overlap("held", F.array(*map(F.lit, t.words))) for t in prefixes]
     found = held.select(
         F.monotonically_increasing_id().alias("row"), "doc", "n_words", F.array_compact(places).alias("places"),
         F.array_compact(labels).alias("base"), F.when(reduce(Column.__or__, enough, F.lit(False)), F.split(F.trim("spaced"), " ")).alias("own_words"),
@@ -155,7 +175,7 @@ def scan(
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("own_words") - step), F.lit(step))
     runs = found.where("own_words IS NOT NULL").select("row", F.posexplode(F.transform(starts, lambda i: F.slice("own_words", i, 2 * step))).alias("part", "run"))
     blocks = runs.select(F.struct("row", "part").alias("block"), "run", F.array_intersect("run", known).alias("words")).where(F.size("words") > 0)
-    matches = matching_blocks(blocks, wanted, threshold)
+    matches = matching_blocks(blocks, wanted, ranked, threshold)
     best = matches.groupBy(F.col("block.row").alias("of")).agg(F.collect_set("label").alias("more"), F.max("score").alias("score"))
     total = F.aggregate("places", F.lit(0).cast("bigint"), lambda a, p: a + p["n"])
     every = F.array_union("base", F.coalesce("more", F.array().cast("array<string>")))

@@ -134,6 +134,9 @@ def test_notices_are_told_from_prose_and_from_each_other(spark):
     filler = [f"w{i}" for i in range(300)]
     spread = " ".join(w for k, word in enumerate(notice["cc-by"].split()) for w in [word, *filler[9 * k : 9 * k + 9]])  # no licence, only its words
     texts = {spread: "", notice["cc-by"]: "cc-by", notice["cc-by-sa"]: "cc-by-sa", f"{notice['cc-by']} {notice['cc-by-sa']}": "cc-by,cc-by-sa"}
+    texts |= {notice[label]: label for label in notice if label not in licenses.PHRASES.values()}
+    # These hold the phrase of the plain licence as well.
+    texts |= {notice["agpl"]: "agpl,gpl", notice["lgpl"]: "gpl,lgpl", notice["lgpl"].replace("program", "library"): "gpl,lgpl"}
     texts |= {" ".join([*filler[:n], notice["bsd"].replace(" ", "\n\n"), *filler]): "bsd" for n in range(0, 120, 7)}
     got = licenses.scan(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
     assert {r.doc.text: r.labels for r in got} == texts
@@ -289,3 +292,16 @@ def test_digests_cover_whole_documents(spark, data_root):
         ids = library.encode(texts.pop(r.doc_id))
         assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids)))
     assert not texts
+
+
+@pytest.mark.parametrize("bits", [1 << 27, 1 << 15, 8])
+def test_split_by_match_misses_no_id(spark, bits):
+    from cabflow.llm.text import split_by_match
+
+    rows = spark.range(-500, 500).selectExpr("nullif(id, 3) AS doc_id", "'x' AS _bitmap").repartition(3)
+    ids = spark.createDataFrame([(i,) for i in range(-600, 600, 40)], "node bigint")
+    apart, maybe = ([r.doc_id for r in side.collect()] for side in split_by_match(rows, "doc_id", ids, bits))
+    assert len(apart) + len(maybe) == 1000 and None in apart + maybe
+    assert {i for i in range(-500, 500) if i % 40 == 0} <= set(maybe)
+    assert bits == 8 or len(maybe) < 70
+    assert split_by_match(rows, "doc_id", ids.limit(0), bits)[1].count() == 0
