@@ -539,14 +539,20 @@ def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 
+def _cleaned_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed trips with few columns, written to the checkpoint folder, as fitting and scoring read them many times."""
+    work_root(spark)
+    return processed_trips(spark, data_dir, []).checkpoint()
+
+
 def trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight k-means segments of processed trips by hour, distance, duration and fare."""
-    return MD.trip_clusters(processed_trips(spark, data_dir, []), k=8)
+    return MD.trip_clusters(_cleaned_once(spark, data_dir), k=8)
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duration model from zones, hour and distance, scored on held-out trips."""
-    return MD.trip_duration_model(processed_trips(spark, data_dir, []))
+    return MD.trip_duration_model(_cleaned_once(spark, data_dir))
 
 
 def tip_presence_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,7 @@ def trip_clusters(
     cluster: size, the centroid in original units (the means of its typical
     members), and the mean squared distance to it in standardised units, of
     the ``typical_trips`` and, as ``mean_sq_distance_all``, of all members.
+    ``converged`` is false if ``max_iter`` rounds ended the search.
     """
     usable, left_out = _usable(processed, max_miles, max_minutes)
     data = usable.withColumn("pickup_hour", pickup_hour().cast("double"))
@@ -93,6 +94,7 @@ def trip_clusters(
     model = Pipeline(stages=[assembler, scaler, km]).fit(data.where("typical"))
     scored = model.transform(data)
     centers = model.stages[-1].clusterCenters()
+    converged = model.stages[-1].summary.numIter < max_iter
     sq = None
     for i, _ in enumerate(CLUSTER_FEATURES):
         ci = F.element_at(F.array(*[F.lit(float(c[i])) for c in centers]), F.col("cluster") + 1)
@@ -111,6 +113,7 @@ def trip_clusters(
             F.avg(sq).alias("mean_sq_distance_all"),
         )
         .withColumn("left_out", left_out)
+        .withColumn("converged", F.lit(converged))
         .orderBy("cluster")
     )
 
@@ -125,11 +128,12 @@ def trip_duration_model(
     for the train and the held-out test rows, the count, RMSE and MAE in
     minutes, and the RMSE of always predicting the training mean (the
     baseline).  The columns ``typical_*`` are the same for typical trips only.
+    ``left_out`` counts trips that lack a feature.
     """
-    usable, left_out = _usable(processed, max_miles, max_minutes)
+    usable, _ = _usable(processed.where(_finite("PULocationID", "DOLocationID")), max_miles, max_minutes)
+    left_out = F.lit(processed.count() - usable.count())
     data = (
         usable
-        .where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
         .withColumn("pickup_hour", pickup_hour().cast("double"))
         .withColumn("split", F.when(holdout_flag(test_share, seed), "test").otherwise("train"))
     )

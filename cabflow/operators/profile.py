@@ -155,25 +155,21 @@ def raw_profile(df: DataFrame, keys: list[str] | None = None, measures: list[str
 
     Row count and NULLs per column, the five statistics of each present
     measure (rounded half up to 2 places), the four domain checks, and the
-    surplus of repeated keys.  Each family is its own modest aggregate, all
-    answered in one job: a single aggregate holding every statistic would
-    generate code too large for the JIT to compile, and a distinct count
-    inside it would make Spark duplicate every row for it.  Each branch reads
-    only the columns it needs.
+    surplus of repeated keys.  One aggregate reads the measures, whose NULL
+    counts follow from their counts, one the other columns, and one the keys;
+    all are answered in one job.  A single aggregate holding every statistic
+    would generate code too large for the JIT to compile, and a distinct count
+    inside it would make Spark duplicate every row for it.
     """
     cols = _visible(df)
     present = [c for c in (measures or MEASURES) if c in df.columns]
-    counts = df.agg(F.count(F.lit(1)).alias("rows|*"), *[count_where(_q(c).isNull()).alias(f"nulls|{c}") for c in cols])
-    parts = [
-        _long(counts, [("rows", "*", F.col("`rows|*`"))] + [("nulls", c, F.col(f"`nulls|{c}`")) for c in cols])
-    ]
-    if present:
-        stats = df.agg(*[a for c in present for a in _stat_aggs(c)])
-        parts.append(
-            _long(stats, [(s, c, round_half_up(F.col(f"`{s}|{c}`"), 2)) for s in STATISTICS for c in present])
-        )
-    checks = _check_aggs(df)
-    parts.append(_long(df.agg(*[c.alias(f"{n}|*") for n, c in checks.items()]), [(n, "*", F.col(f"`{n}|*`")) for n in checks]))
+    rows = F.col("`rows|*`")
+    stats = df.agg(F.count(F.lit(1)).alias("rows|*"), *[a for c in present for a in _stat_aggs(c)])
+    found = [("rows", "*", rows)] + [("nulls", c, rows - F.col(f"`count|{c}`")) for c in present]
+    parts = [_long(stats, found + [(s, c, round_half_up(F.col(f"`{s}|{c}`"), 2)) for s in STATISTICS for c in present])]
+    others, checks = [c for c in cols if c not in present], _check_aggs(df)
+    counts = df.agg(*[count_where(_q(c).isNull()).alias(f"nulls|{c}") for c in others], *[c.alias(f"{n}|*") for n, c in checks.items()])
+    parts.append(_long(counts, [("nulls", c, F.col(f"`nulls|{c}`")) for c in others] + [(n, "*", F.col(f"`{n}|*`")) for n in checks]))
     ks = [k for k in (keys or TRIP_KEY) if k in df.columns]
     per_key = df.groupBy(*[_q(k) for k in ks]).agg(F.count(F.lit(1)).alias("n"))
     parts.append(
