@@ -56,9 +56,7 @@ def late_batch(batch: DataFrame, batch_id: int, root: str, delay: dt.timedelta)
     own = rows.where(F.date_format(PICKUP, "yyyy-MM") == period)
     batch_high = own.agg(F.max(PICKUP).alias("m")).first()["m"]
     new_high = max([x for x in (high, batch_high) if x is not None], default=None)
-    spark.createDataFrame([(new_high,)], "max_pickup timestamp_ntz").write.mode("overwrite").parquet(
-        posixpath.join(marks, f"version={batch_id}")
-    )
+    tables.write_version(spark.createDataFrame([(new_high,)], "max_pickup timestamp_ntz"), marks, batch_id)
 
 
 def late_trip_drop_stream(

@@ -4,7 +4,8 @@ Version ``b`` is the whole table after micro-batch ``b``: the previous version
 with the batch's rows merged in by key.  Writing a version replaces it, so a
 replayed batch rebuilds exactly the same version and nothing is counted
 twice.  Readers take the newest version.  Result tables are small (one row
-per window, month or zone), so each version is a full copy.
+per window, month or zone), so each version is a full copy; a running job
+removes those of its own that are ``KEPT`` or more versions old.
 """
 
 from __future__ import annotations
@@ -14,9 +15,12 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.streaming.fs import child_names
+from cabflow.streaming.fs import child_names, remove
 
 _PREFIX = "version="
+#: Versions that stay, so that a replay finds the one before it and readers can finish.
+KEPT = 10
+_written_here: set[str] = set()
 
 
 def versions(spark: SparkSession, root: str) -> list[int]:
@@ -39,6 +43,19 @@ def latest(spark: SparkSession, root: str, before: int | None = None, schema: st
     return read_version(spark, root, vs[-1])
 
 
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    """Write or replace one version, and remove old ones that this process wrote."""
+    spark = df.sparkSession
+    path = posixpath.join(root, f"{_PREFIX}{version}")
+    df.write.mode("overwrite").parquet(path)
+    _written_here.add(path)
+    for old in versions(spark, root):
+        stale = posixpath.join(root, f"{_PREFIX}{old}")
+        if old <= version - KEPT and stale in _written_here:
+            remove(spark, stale)
+            _written_here.discard(stale)
+
+
 def _key_match(left: DataFrame, right: DataFrame, keys: list[str]):
     cond = None
     for k in keys:
@@ -56,7 +73,7 @@ def upsert(updates: DataFrame, root: str, keys: list[str], batch_id: int) -> Non
     if prev is not None:
         kept = prev.join(updates.select(*keys), _key_match(prev, updates.select(*keys), keys), "left_anti")
         merged = kept.select(*updates.columns).unionByName(updates)
-    merged.write.mode("overwrite").parquet(posixpath.join(root, f"{_PREFIX}{batch_id}"))
+    write_version(merged, root, batch_id)
 
 
 def accumulate(increments: DataFrame, root: str, keys: list[str], measures: list[str], batch_id: int) -> None:
@@ -68,7 +85,7 @@ def accumulate(increments: DataFrame, root: str, keys: list[str], measures: list
     if prev is not None:
         both = prev.select(*keys, *measures).unionByName(increments.select(*keys, *measures))
         merged = both.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-    merged.write.mode("overwrite").parquet(posixpath.join(root, f"{_PREFIX}{batch_id}"))
+    write_version(merged, root, batch_id)
 
 
 def read_table(spark: SparkSession, root: str, empty_schema: str) -> DataFrame:

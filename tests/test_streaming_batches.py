@@ -3,12 +3,14 @@
 import os
 import posixpath
 
+import pytest
 from pyspark.sql import functions as F
 
 from cabflow import jobs
 from cabflow.functions.rules import AS_CODED
 from cabflow.plans.processed import raw_to_processed
 from cabflow.schema import PROCESSED_COLUMNS, SOURCE_FILE
+from cabflow.session import DEFAULTS
 from cabflow.streaming import tables
 from cabflow.streaming.clean import clean_batch, read_stream_output
 
@@ -65,6 +67,17 @@ def test_result_table_versions_replay_to_the_same_state(spark, scratch_dir):
     assert got == sorted([(1, 25), (None, 2), (3, 1)], key=repr)
 
 
+def test_old_versions_of_this_job_are_removed(spark, scratch_dir, monkeypatch):
+    root = posixpath.join(scratch_dir, "results")
+    one = spark.createDataFrame([(1, 1)], "zone int, n bigint")
+    one.write.parquet(posixpath.join(root, "version=0"))  # another job's
+    monkeypatch.setattr(tables, "KEPT", 2)
+    for batch in range(1, 6):
+        tables.accumulate(one, root, ["zone"], ["n"], batch)
+    assert tables.versions(spark, root) == [0, 4, 5]
+    assert [tuple(r) for r in tables.read_table(spark, root, "zone int, n bigint").collect()] == [(1, 6)]
+
+
 def test_new_checkpoint_over_old_output_adds_new_files(spark, data_root, scratch_dir):
     from cabflow.streaming.clean import clean_stream
     from cabflow.streaming.quality import file_checks_stream, read_checks
@@ -84,7 +97,18 @@ def test_new_checkpoint_over_old_output_adds_new_files(spark, data_root, scratch
     assert {r.source_file for r in read_checks(spark, checks).collect()} == set(files[:2])
 
 
-def test_first_arrival_survives_and_its_key_is_remembered(spark, data_root, scratch_dir, monkeypatch):
+@pytest.fixture(params=["memory", "disk"])
+def state_store(spark, request):
+    """Streaming state as Spark keeps it by default, and as the library's own sessions do."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    if request.param == "disk":
+        spark.conf.set(name, DEFAULTS[name])
+    yield
+    spark.conf.set(name, before)
+
+
+def test_first_arrival_survives_and_its_key_is_remembered(spark, data_root, scratch_dir, monkeypatch, state_store):
     from cabflow.streaming import clean
     from cabflow.streaming.sources import raw_trip_stream
 
