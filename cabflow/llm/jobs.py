@@ -54,11 +54,12 @@ def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def digest_pieces(docs: DataFrame, *more: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of documents; ``more`` may name ``ids`` itself and columns of ``docs``."""
     model = pieces.read_model(vocabulary("piece_bpe_32k.model"))
-    encoded = docs.select("doc_id", *[c for c in more if c != "ids"], pieces.encode(whole("text"), model).alias("ids"))
+    coded = docs.select("doc_id", *[c for c in more if c != "ids"], pieces.round_trip(whole("text"), model).alias("coded"))
+    encoded = coded.select("*", "coded.ids", "coded.back")
     return encoded.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"), *more,
+        F.sha2("back", 256).alias("decoded_sha256"), *more,
     )
 
 
@@ -79,7 +80,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the long passages that occur more than once."""
     cut = suffixes.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cut.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    left = F.octet_length("kept").cast("bigint").alias("n_left")
+    return cut.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), left)
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:

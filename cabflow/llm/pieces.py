@@ -166,15 +166,38 @@ def read_model(path: str) -> bytes:
         return f.read()
 
 
+def id_lists(found: list[np.ndarray]) -> pa.ListArray:
+    ends = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.zeros(0, np.int32)])))
+
+
+def round_trip(text: Column, model: bytes) -> Column:
+    """``ids`` of each whole text with ``back``, the text decoded from them.
+
+    One Python process does both, which takes less memory than :func:`encode`
+    and :func:`decode` one after the other.
+    """
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = PieceEncoder(model)
+        for batch in batches:
+            ids, back = [], []
+            for t in batch:
+                own = encoder.encode(t.as_py() or "")
+                ids.append(np.array(own, np.int32))
+                back.append(encoder.model.decode(own))
+            yield pa.StructArray.from_arrays([id_lists(ids), pa.array(back, pa.string())], names=["ids", "back"])
+
+    return F.arrow_udf(run, "ids array<int>, back string")(text)
+
+
 def encode(text: Column, model: bytes) -> Column:
     """Ids of each whole text as ``array<int>``; a NULL text counts as empty."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PieceEncoder(model)
         for batch in batches:
-            ids = [np.array(encoder.encode(t.as_py() or ""), np.int32) for t in batch]
-            ends = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
+            yield id_lists([np.array(encoder.encode(t.as_py() or ""), np.int32) for t in batch])
 
     return F.arrow_udf(run, "array<int>")(text)
 
