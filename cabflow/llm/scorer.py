@@ -23,7 +23,7 @@ from cabflow.llm.text import BLANK, whole, words, written
 
 @dataclass(frozen=True)
 class Settings:
-    """``max_rows`` bounds the labelled rows that the tables are learned from; all rows are scored."""
+    """``max_rows`` is how many labelled rows, give or take a few in a thousand, the tables are learned from at most; all rows are scored."""
 
     max_rows: int = 100_000
     bins: int = 32
@@ -180,7 +180,9 @@ def score(
     known = labels.where("quality IN (0, 1)").select(F.col("doc_id").alias("of"), F.col("quality").cast("int").alias("good"))
     taught = rows.where("NOT held_out").join(known, F.col("doc_id") == F.col("of")).select("doc_id", "features", "good")
     # A sample of bounded size, drawn by a hash of the id, is all that reaches the driver.
-    sample = taught.orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(settings.max_rows).toArrow()
+    share = min(1.0, settings.max_rows / max(1, taught.count()))
+    drawn = taught.where(F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5 <= share)
+    sample = drawn.toArrow().sort_by([("doc_id", "ascending"), ("good", "ascending")])  # reruns then agree to the last digit
     x = np.array(sample.column("features").combine_chunks().flatten()).reshape(len(sample), -1) if len(sample) else np.zeros((0, 1))
     model = fit(x, sample.column("good").to_numpy().astype(float), settings)
 

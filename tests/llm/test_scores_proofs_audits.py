@@ -129,6 +129,8 @@ def test_scores_tell_good_from_bad_where_labels_were_held_out(spark):
     assert len(got) == len(rows) + len(odd) and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in got.values())
     tested = [i for i in truth if got[i].held_out]
     assert len(tested) == 134 and np.mean([got[i].predicted == truth[i] for i in tested]) > 0.97
+    few = scorer.score(docs, labels, held_out, settings=scorer.Settings(max_rows=150)).collect()
+    assert np.mean([r.predicted == truth[r.doc_id] for r in few if r.held_out and r.doc_id in truth]) > 0.9
     assert {r.score for r in scorer.score(docs, labels.limit(0), held_out).collect()} == {0.5}
     assert scorer.score(docs.limit(0), labels, held_out).count() == 0
 
