@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.functions.aggregates import avg_2dp, count_where, sum_2dp
+from cabflow.functions.aggregates import avg_2dp, sum_2dp
 from cabflow.functions.columns import distance_band, pickup_hour, round_half_up
 from cabflow.functions.rules import AS_CODED, RulePreset, preset
 from cabflow.schema import DURATION, PICKUP, PICKUP_MONTH, PICKUP_YEAR, TIME_OF_DAY, TRIP_KEY

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cabflow.functions.rules import AS_CODED, RULE_COLUMNS, RulePreset, preset
 from cabflow.operators.clean import clean, quarantine, repeated_positions
