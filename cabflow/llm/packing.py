@@ -59,7 +59,7 @@ class WordwiseTokenizer:
     """
 
     #: Words remembered at most, beyond it the memory starts anew, and texts taken at a time.
-    MEMORY, TEXTS = 400_000, 200
+    MEMORY, TEXTS = 900_000, 200
 
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
