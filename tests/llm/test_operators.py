@@ -12,7 +12,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from cabflow.llm import chat, covertree, licenses, linededup, mixture, neardup, packing, pieces, quality, suffixes
+from cabflow.llm import chat, covertree, jobs, licenses, linededup, mixture, neardup, packing, pieces, quality, suffixes
 from cabflow.llm.components import components
 from cabflow.llm.hashing import WordHasher
 from cabflow.llm.jobs import vocabulary
@@ -93,6 +93,18 @@ def test_mix_meets_targets_and_repeats_at_most_thrice(docs, none):
     assert mixture.mixed(docs).columns == docs.columns
 
 
+def test_mix_is_drawn_in_training_order(spark, docs, scratch_dir):
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    got = jobs.mix_sources(spark, scratch_dir).collect()
+    plan = mixture.plan_mix(docs).collect()
+    assert sorted((r.doc_id, r.size, r.taken) for r in got) == sorted((r.doc.doc_id, r.size, r.taken) for r in plan)
+    first = sorted((r.first_place, r.position) for r in got if r.taken)
+    assert [at for _, at in first] == sorted(r.position for r in plan if r.taken)
+    assert len({place for place, _ in first}) == len(first) and first[0][0] == 0
+    assert all(r.copies == -(-r.taken // max(r.size, 1)) and (r.first_place is None) == (r.taken == 0) for r in got)
+    assert first[-1][0] < sum(r.copies for r in got)
+
+
 def test_training_order_outlives_files_of_unequal_size(spark):
     import corpus_pipeline
     from cabflow.llm.text import written
@@ -280,9 +292,7 @@ def test_quality_measures_and_host_verdicts(spark, docs, none):
     kept = {r.doc_id for r in quality.keep_good(spark.createDataFrame(hosts, "doc_id bigint, text string, source string")).collect()}
     assert kept == {*range(0, 100, 10), 201, *range(300, 400)}
 
-
 def test_digests_cover_whole_documents(spark, data_root):
-    from cabflow.llm import jobs
 
     folder = os.path.join(data_root, "sf0.001")
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
