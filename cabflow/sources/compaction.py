@@ -68,20 +68,26 @@ def _checksums(rows: DataFrame) -> dict[tuple, tuple]:
     return {tuple(r)[:2]: tuple(r)[2:] for r in sums.collect()}
 
 
-def _write_compacted(spark: SparkSession, root: str, months: list[str], to: str, rows_per_file: int) -> None:
+def _write_compacted(spark: SparkSession, root: str, months: dict[str, int], to: str, rows_per_file: int) -> None:
     """Rows keep their order: by file name and place in the file.
 
-    Consecutive rows, as many as a file may hold, share a number and so a
-    task.  A task that gets several such runs of a month starts a new file
-    after each, so no month gets more files than it needs.
+    ``months`` gives the rows of each month.  Consecutive rows, as many as a
+    file may hold, form a run; the runs of all months are numbered, and each
+    is sorted and written by a task of its own, however large the layer is.
     """
+    runs, firsts = 0, []
+    for month, held in months.items():
+        firsts.append((month, runs))
+        runs += -(-held // rows_per_file)
     ahead = Window.partitionBy("month").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = _file_rows(spark, root).where(F.col("month").isin(months)).select("file", F.coalesce(F.sum("rows").over(ahead), F.lit(0)).alias("__start"))
-    rows = _contents(spark, root, months)
+    files = _file_rows(spark, root).join(spark.createDataFrame(firsts, "month string, __first bigint"), "month")
+    starts = files.select("file", "__first", F.coalesce(F.sum("rows").over(ahead), F.lit(0)).alias("__start"))
+    rows = _contents(spark, root, list(months))
     placed = rows.join(starts, F.col("__file") == F.col("file")).withColumn("__at", F.col("__start") + F.col("__row"))
-    dealt = placed.repartition(*PARTITION_COLUMNS, F.floor(F.col("__at") / rows_per_file)).sortWithinPartitions(*PARTITION_COLUMNS, "__at")
+    run = (F.col("__first") + F.floor(F.col("__at") / rows_per_file)).cast("int")
+    dealt = placed.repartitionById(runs, run).sortWithinPartitions(*PARTITION_COLUMNS, "__at")
     kept = dealt.select(*[c for c in rows.columns if c not in ("__file", "__row")])
-    kept.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*PARTITION_COLUMNS).parquet(to)
+    kept.write.partitionBy(*PARTITION_COLUMNS).parquet(to)
 
 
 def resume(spark: SparkSession, root: str) -> list[str]:
@@ -109,12 +115,12 @@ def compact(spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE)
     """
     resume(spark, root)
     # One row per month.
-    months = [r.month for r in file_layout(spark, root).collect() if r.rows and (r.files > -(-r.rows // rows_per_file) or r.largest > rows_per_file)]
+    months = {r.month: r.rows for r in file_layout(spark, root).collect() if r.rows and (r.files > -(-r.rows // rows_per_file) or r.largest > rows_per_file)}
     if months:
         run = uuid.uuid4().hex[:12]
         compacted, replaced = posixpath.join(root, _COMPACTED + run), posixpath.join(root, _REPLACED + run)
         _write_compacted(spark, root, months, compacted, rows_per_file)
-        if _checksums(_contents(spark, root, months)) != _checksums(_contents(spark, compacted, months)):
+        if _checksums(_contents(spark, root, list(months))) != _checksums(_contents(spark, compacted, list(months))):
             raise CompactionError(f"the files in {compacted!r} differ from those they were made from; nothing was replaced")
         for month in months:
             move(spark, posixpath.join(root, month), posixpath.join(replaced, month))

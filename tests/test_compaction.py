@@ -53,6 +53,13 @@ def test_fewest_files_hold_the_same_rows(spark, layer, limit):
         assert len([f for f in os.listdir(layer) if f.startswith("_replaced-")]) == 1
 
 
+def test_each_new_file_has_a_task_of_its_own(spark, layer):
+    compaction.compact(spark, layer, 10)
+    months = [f"pickup_year={y}/pickup_month={m}" for y, m in MONTHS if m != 2]
+    tasks = [f.split("-")[1] for month in months for f in data_files(layer, month)]
+    assert len(tasks) == len(set(tasks)) == 20 + 1 + 7
+
+
 @pytest.mark.parametrize("moves", range(4))
 def test_a_stop_before_any_rename_loses_nothing(spark, layer, monkeypatch, moves):
     before, done = contents(spark, layer), []
