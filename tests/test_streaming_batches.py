@@ -133,6 +133,22 @@ def test_first_arrival_survives_and_its_key_is_remembered(spark, data_root, scra
         assert [(r.source_file, r.tip_amount) for r in read_stream_output(spark, root).collect()] == [("b", 1.0)]
 
 
+def test_seen_keys_are_files_of_the_checkpoint(spark, data_root, scratch_dir):
+    from cabflow.streaming.clean import clean_stream
+    from cabflow.streaming.sources import raw_trip_stream
+
+    raw = jobs.raw_trips(spark, os.path.join(data_root, "sf0.001"))
+    source, root, checkpoint = (posixpath.join(scratch_dir, n) for n in ("source", "out", "checkpoint"))
+    for _ in range(2):  # the second time every trip has been seen
+        raw.drop("_row_order").coalesce(1).write.mode("append").partitionBy(SOURCE_FILE).parquet(source)
+        clean_stream(raw_trip_stream(spark, source), root, checkpoint).awaitTermination()
+        out = read_stream_output(spark, root)
+        noted = spark.read.parquet(posixpath.join(checkpoint, "keys"))
+        assert noted.count() == out.count() == raw_to_processed(raw).count()
+        assert noted.select(*AS_CODED.key).exceptAll(out.select(*AS_CODED.key)).count() == 0
+    assert not os.path.exists(posixpath.join(checkpoint, "state"))  # no executor holds keys between batches
+
+
 def test_late_counts_take_each_file_once_under_a_new_checkpoint(spark, data_root, scratch_dir):
     from cabflow.streaming.lateness import late_trip_drop_stream, read_late_counts
     from cabflow.streaming.sources import processed_trip_stream
