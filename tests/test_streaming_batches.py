@@ -163,3 +163,15 @@ def test_late_counts_take_each_file_once_under_a_new_checkpoint(spark, data_root
         late_trip_drop_stream(processed_trip_stream(spark, source), root, checkpoint).awaitTermination()
         counted = read_late_counts(spark, root).agg(F.sum("pickups") + F.sum("late_dropped")).first()[0]
         assert counted == trips.where(F.col("pickup_month").isin(months[: turn + 1])).count()
+
+
+def test_only_repeated_trips_are_compared_by_arrival(spark):
+    from cabflow.streaming import clean
+
+    key = ["vendor", "zone"]
+    made = [(1, 1, 5, 0, "alone"), (1, None, 7, 0, "later"), (1, None, 6, 9, "first"), (2, 2, 1, 0, "seen"), (2, 2, 2, 0, "seen"), (3, 3, 1, 0, "seen")]
+    rows = spark.createDataFrame(made, f"vendor int, zone int, {clean.ARRIVED} int, {clean.ROW_ORDER} int, what string")
+    seen = spark.createDataFrame([(2, 2), (3, 3), (4, 4)], "vendor int, zone int")
+    repeated = clean._repeated_keys(rows, seen, key)
+    assert sorted(map(tuple, repeated.collect()), key=repr) == [(1, None, False), (2, 2, True), (3, 3, True)]
+    assert sorted(map(tuple, clean._first_arrivals(rows, repeated, key).collect()), key=repr) == [(1, 1, "alone"), (1, None, "first")]
