@@ -2,6 +2,7 @@
 
 import os
 import posixpath
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -175,3 +176,19 @@ def test_only_repeated_trips_are_compared_by_arrival(spark):
     repeated = clean._repeated_keys(rows, seen, key)
     assert sorted(map(tuple, repeated.collect()), key=repr) == [(1, None, False), (2, 2, True), (3, 3, True)]
     assert sorted(map(tuple, clean._first_arrivals(rows, repeated, key).collect()), key=repr) == [(1, 1, "alone"), (1, None, "first")]
+
+
+def test_many_small_files_make_one_batch(spark, data_root, scratch_dir):
+    from cabflow.streaming.clean import clean_stream
+    from cabflow.streaming.sources import raw_trip_stream
+
+    source, root, one = (posixpath.join(scratch_dir, n) for n in ("source", "out", "one"))
+    jobs.filter_valid_trips(spark, os.path.join(data_root, "sf0.001")).limit(3).coalesce(1).write.parquet(one)
+    (file,) = (f.path for f in os.scandir(one) if f.name.endswith(".parquet"))
+    os.mkdir(source)
+    for copy in range(1001):
+        shutil.copy(file, posixpath.join(source, f"{copy}.parquet"))
+    clean_stream(raw_trip_stream(spark, source), root, posixpath.join(scratch_dir, "checkpoint")).awaitTermination()
+    assert os.path.exists(posixpath.join(root, "_batches", "0.done"))
+    assert not os.path.exists(posixpath.join(root, "_batches", "1.done"))
+    assert read_stream_output(spark, root).count() == 3
