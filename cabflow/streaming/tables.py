@@ -47,7 +47,7 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
     """Write or replace one version, and remove old ones that this process wrote."""
     spark = df.sparkSession
     path = posixpath.join(root, f"{_PREFIX}{version}")
-    df.write.mode("overwrite").parquet(path)
+    df.repartition(1).write.mode("overwrite").parquet(path)  # else each of the tasks that keep the state leaves a file
     _written_here.add(path)
     for old in versions(spark, root):
         stale = posixpath.join(root, f"{_PREFIX}{old}")

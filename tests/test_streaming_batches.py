@@ -192,3 +192,8 @@ def test_many_small_files_make_one_batch(spark, data_root, scratch_dir):
     assert os.path.exists(posixpath.join(root, "_batches", "0.done"))
     assert not os.path.exists(posixpath.join(root, "_batches", "1.done"))
     assert read_stream_output(spark, root).count() == 3
+
+
+def test_result_table_is_one_file(spark, scratch_dir):
+    tables.upsert(spark.range(0, 50, 1, 8), scratch_dir, ["id"], 0)
+    assert len([f for f in os.listdir(posixpath.join(scratch_dir, "version=0")) if f.endswith(".parquet")]) == 1
